@@ -269,6 +269,13 @@ SELECT window_end, item_key, units,
 FROM win
 """
 
+RUNNING_TOP_SELLERS = _SALES_Q + r"""
+, totals AS (SELECT item_key, sum(quantity) AS value FROM sold GROUP BY item_key HAVING sum(quantity) > 0)
+SELECT item_key, value,
+       CAST(row_number() OVER (ORDER BY value DESC, item_key) AS INTEGER) AS rank
+FROM totals
+"""
+
 EVENT_TIME_DAILY_UNITS = _SALES_Q + r"""
 SELECT CAST(make_timestamp(local_ms * 1000) AS DATE) AS event_day, item_key, sum(quantity) AS units
 FROM sold WHERE local_ms IS NOT NULL GROUP BY ALL HAVING sum(quantity) > 0
@@ -450,6 +457,10 @@ BY_QUERY = {
     "directed_neighbor_pairs": DIRECTED_NEIGHBOR_PAIRS,
     "order_line_quantities": ORDER_LINE_QUANTITIES,
     "daily_units": DAILY_UNITS,
+    "stream_daily_units": DAILY_UNITS,
+    "stream_daily_user_scores": DAILY_USER_SCORES,
+    "stream_event_quarantine": EVENT_LINE_QUARANTINE,
+    "stream_top_sellers": RUNNING_TOP_SELLERS,
     "top_sellers": TOP_SELLERS,
     "trailing_top_sellers": TRAILING_TOP_SELLERS,
     "event_time_daily_units": EVENT_TIME_DAILY_UNITS,
