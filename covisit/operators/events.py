@@ -13,11 +13,17 @@ def typed_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
 
     Columns: dt, [line], json_ok, tracker, user, event_type, ts_present,
     local_ms, order_id, view_item, products, quantities, query.
+
+    The typed fields leave through a one-element ``explode``. The optimizer
+    moves filters below projections by inlining the projected expression, which
+    would parse each line once for the filter and again for the output; a
+    filter on a generator's output stays above it, so each line is parsed once.
     """
-    cols = [F.col("dt")] + ([F.col("line")] if keep_line else [])
-    return (lines.select(*cols, E.parse_event_column(F.col("line")).alias("_parsed"))
-            .select(*[F.col(c) for c in (["dt", "line"] if keep_line else ["dt"])],
-                    *E.typed_columns("_parsed")))
+    keep = ["dt", "line"] if keep_line else ["dt"]
+    parsed = lines.select(*keep, E.parse_event_column(F.col("line")).alias("_parsed"))
+    fields = F.struct(*E.typed_columns("_parsed"))
+    return (parsed.select(*keep, F.explode(F.array(fields)).alias("_t"))
+            .select(*keep, "_t.*"))
 
 
 def parsed_events(typed: DataFrame) -> DataFrame:

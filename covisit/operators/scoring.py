@@ -26,13 +26,16 @@ def keep_active_users(matrix: DataFrame, min_items: int = 2, max_items: int = 20
     """Rows of users with ``min_items..max_items`` distinct items.
 
     The per-user count is a partial aggregate, so a visitor with a huge share of
-    the rows costs one row per map task. The semi join then ships at most one
-    row per (user, item); a heavy user has no more rows than the catalogue has
+    the rows costs one row per map task. The join then ships at most one row
+    per (user, item); a heavy user has no more rows than the catalogue has
     items, and adaptive execution splits such a partition if it is large.
+    It is an inner join with the (unique) kept user keys rather than a semi
+    join: the optimizer may move a semi join below the aggregation that builds
+    the matrix, which would shuffle raw events by user.
     """
     kept = (user_item_counts(matrix, user)
             .where(F.col("n_items").between(min_items, max_items)).select(user))
-    return matrix.join(kept, on=user, how="left_semi")
+    return matrix.join(kept, on=user, how="inner").select(*matrix.columns)
 
 
 def active_users(matrix: DataFrame, min_items: int = 2, max_items: int = 20) -> DataFrame:

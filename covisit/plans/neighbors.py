@@ -17,7 +17,7 @@ from covisit.operators import similarity as sim
 from covisit.plans import refresh as rf
 from covisit.schemas import NEIGHBOR_LISTS, USER_MATRIX
 from covisit.sources import sinks
-from covisit.sources.tables import day_range, in_range, read_event_lines, resolve_as_of
+from covisit.sources.tables import day_range, filed_days, in_range, read_event_lines, resolve_as_of
 
 # Defaults of the nightly run: day offsets, event weights, daily decay rate,
 # user size limits, DIMSUM threshold and sampling seed.
@@ -41,11 +41,15 @@ def run_item_neighbors(spark: SparkSession, lines: DataFrame, store: str, neighb
     ``threshold`` None (or <= 1e-6) is exact cosine; otherwise DIMSUM sampling.
     Returns the published lists, read back from ``neighbor_out``.
     """
-    as_of_ms = resolve_as_of(lines, as_of)
-    rf.refresh_user_scores(spark, lines, store, as_of_ms, days_init, days_end, force)
+    present = filed_days(lines)
+    as_of_ms = resolve_as_of(lines, as_of, present)
+    rf.refresh_user_scores(spark, lines, store, as_of_ms, days_init, days_end, force, present)
     matrix = rf.scored_matrix_from_store(spark, store, as_of_ms, days_init, days_end,
                                          w_browse, w_purchase, decay)
-    kept = sc.keep_active_users(matrix, min_items, max_items)
+    # Both outputs read the kept matrix; a reliable checkpoint in the shared
+    # folder computes it once and cuts the lineage back to the raw lines.
+    S.shared_dir(spark)
+    kept = sc.keep_active_users(matrix, min_items, max_items).checkpoint()
     if users_matrix_out:
         sinks.write_json_gz(sc.nest_vectors(kept), users_matrix_out)
     pairs = sim.similarity(kept, threshold, seed)

@@ -17,8 +17,8 @@ from covisit.operators import events as ev
 from covisit.plans import refresh as rf
 from covisit.schemas import TOP_SELLERS
 from covisit.sources import sinks
-from covisit.sources.tables import (day_label, day_range, in_range, read_event_lines,
-                                    resolve_as_of)
+from covisit.sources.tables import (day_label, day_range, filed_days, in_range,
+                                    read_event_lines, resolve_as_of)
 
 DAYS_INIT, DAYS_END = 7, 3
 TRAILING_DAYS = 5
@@ -35,8 +35,9 @@ def run_top_sellers(spark: SparkSession, lines: DataFrame, store: str, out: str,
                     force: str = "no") -> DataFrame:
     """Refresh the daily unit partials, rank the range and publish it.
     Returns the published ranking, read back in rank order."""
-    as_of_ms = resolve_as_of(lines, as_of)
-    rf.refresh_units(spark, lines, store, as_of_ms, days_init, days_end, force)
+    present = filed_days(lines)
+    as_of_ms = resolve_as_of(lines, as_of, present)
+    rf.refresh_units(spark, lines, store, as_of_ms, days_init, days_end, force, present)
     ranking = rank_sellers(rf.units_from_store(spark, store, as_of_ms, days_init, days_end))
     sinks.write_json_gz(ranking, out)
     return (spark.read.schema(TOP_SELLERS).json(out)

@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC day boundaries, adaptive execution with
-# runtime skew splitting and size-checked broadcast conversion.
+# runtime skew splitting and size-checked broadcast conversion, and
+# aggregations shuffled on all their keys (a (user, item) sum must not be
+# partitioned by user alone, or one busy visitor lands in one task).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -41,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     because a machine-local folder would not survive the loss of an executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:

@@ -16,10 +16,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing a line is the costliest per-row step, and a small table stored
+    as one row group reads as a single split. Large inputs already read as
+    many splits and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tracker lines as ``(dt DATE, line STRING)`` from a Parquet table."""
-    return read_table(spark, data_dir, "event_lines").select(
-        F.col("dt").cast("date").alias("dt"), F.col("line"))
+    return spread_small_input(read_table(spark, data_dir, "event_lines").select(
+        F.col("dt").cast("date").alias("dt"), F.col("line")))
 
 
 def read_event_line_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -66,12 +79,17 @@ def to_epoch_ms(value) -> int:
     return int(dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
-def resolve_as_of(lines: DataFrame, as_of=None) -> int:
+def filed_days(lines: DataFrame) -> set[dt.date]:
+    """The distinct filed days of a source (one small row per day)."""
+    return {r[0] for r in lines.select("dt").distinct().collect()}
+
+
+def resolve_as_of(lines: DataFrame, as_of=None, days: set[dt.date] | None = None) -> int:
     """Run time in epoch ms. Without one, the run is the midnight after the
     latest filed day, i.e. the nightly run that follows the newest data."""
     if as_of is not None:
         return to_epoch_ms(as_of)
-    latest = lines.agg(F.max("dt")).first()[0]
+    latest = max(days) if days else lines.agg(F.max("dt")).first()[0]
     if latest is None:
         raise ValueError("the source holds no filed day")
     return to_epoch_ms(latest + dt.timedelta(days=1))
