@@ -63,6 +63,18 @@ def similarity(matrix: DataFrame, threshold: float | None, seed: int = 42,
             .agg(F.sum("product").alias("score")).where(F.col("score") > 0))
 
 
+def query_ratings(ratings: DataFrame, sql: str, args: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over the ratings, visible as the view ``ratings``
+    (named parameters such as ``:sku`` are bound from ``args``)."""
+    ratings.createOrReplaceTempView("ratings")
+    return ratings.sparkSession.sql(sql, args=args or {})
+
+
+def preview(df: DataFrame, n: int, *order: str) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n read for inspection)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def most_rated_item(ratings: DataFrame):
     """Scalar subquery: the non-null sku with most rows, ties to the smallest."""
     counts = ratings.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))

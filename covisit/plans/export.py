@@ -100,15 +100,23 @@ def event_record(events: DataFrame, exported_at_ms: int,
     return events.select("dt", "kind", event.alias("event"), now.alias("created_at"))
 
 
+def hit_time_ms() -> Column:
+    """Event time of a hit: visit start (epoch seconds) plus the hit's offset (ms)."""
+    return F.col("visitstarttime") * F.lit(1000) + F.col("h.time")
+
+
 def run_export(spark: SparkSession, sessions: DataFrame, out: str, exported_at_ms: int,
-               staging_table: str | None = None) -> DataFrame:
+               staging_table: str | None = None, use_hit_time: bool = False) -> DataFrame:
     """Write the events of ``sessions`` as gzip JSON lines under
     ``out/dt=YYYY-MM-DD/kind=<type>/`` and optionally replace a staging table
-    with them. Returns the flat summary of the exported events."""
-    events = ss.exported_events(sessions, "device")
-    records = event_record(events, exported_at_ms)
+    (stored beside ``out``) with them. All three timestamps are the export
+    time unless ``use_hit_time`` puts each hit's own time in local_timestamp.
+    Returns the flat summary of the exported events."""
+    events = ss.exported_events(sessions, "device", "visitstarttime")
+    records = event_record(events, exported_at_ms, hit_time_ms() if use_hit_time else None)
     if staging_table:
-        sinks.materialize_table(records, staging_table, f"{out}-staging")
+        sinks.materialize_table(records, staging_table, f"{out}-staging",
+                                partition_by=["dt", "kind"])
     sinks.write_json_gz(records, out, partition_by=["dt", "kind"])
     return ss.events_summary(events)
 
@@ -144,7 +152,8 @@ def sessions_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table under a fresh run folder and returns one summary row per event."""
     sessions, as_of_ms = sessions_in_range(spark, data_dir)
     run = S.new_run_dir(spark, "export")
-    return run_export(spark, sessions, f"{run}/events", as_of_ms)
+    return run_export(spark, sessions, f"{run}/events", as_of_ms,
+                      staging_table="exported_events_staging")
 
 
 def order_sku_groups(spark: SparkSession, data_dir: str) -> DataFrame:

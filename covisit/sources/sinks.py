@@ -12,9 +12,14 @@ def write_json_gz(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.json(path)
 
 
-def materialize_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace a staging table with a query result."""
+def materialize_table(df: DataFrame, name: str, path: str | None = None,
+                      partition_by: list[str] | None = None) -> None:
+    """Replace a staging table with a query result (stored at ``path`` when
+    given, so the table lives in the shared folder rather than a local
+    warehouse)."""
     writer = df.write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

@@ -100,3 +100,11 @@ def test_export_round_trip_feeds_the_jobs(spark, sf001, scratch):
     by_type = {r.event_type: r["count"] for r in valid.groupBy("event_type").count().collect()}
     assert by_type == counts
     assert ev.order_line_quantities(ev.sales_orders(typed)).count() > 0
+
+
+def test_export_can_carry_hit_time(spark, odd, scratch):
+    s = sessions_df(spark, odd, [("v", [hit(1, "2", products=[product("A-1")]), hit(2, "0", path="/?q=x")])])
+    run_export(spark, s, f"{scratch}/events", 99, use_hit_time=True)
+    written = spark.read.json(f"{scratch}/events").collect()
+    times = sorted((r.event.local_timestamp, r.event.created_at) for r in written)
+    assert times == [(1000 + 1000, 99), (1000 + 2000, 99)]
