@@ -1,8 +1,9 @@
 """Item-to-item cosine similarity, exact and DIMSUM-sampled.
 
 Pairs are generated per user from that user's (bounded) list of entries with
-higher-order array functions, so no self join is needed; every pair product
-then goes through one aggregation keyed by the pair, which combines map-side.
+``posexplode`` and ``explode`` over array slices, so no self join is needed;
+every pair product then goes through one aggregation keyed by the pair, which
+combines map-side.
 Norms and sampling statistics are attached to entries, never to pairs, so the
 join is one row per (user, item) rather than one per pair.
 
@@ -86,19 +87,21 @@ def pair_rows(entries: DataFrame, value: str, group: tuple[str, ...] = ("user",)
     """Every unordered pair of items within each user's entries, item_a < item_b
     in binary string order, with the product of their values.
 
-    Each user's entries are nested once (their number is bounded by the user
-    filter applied upstream) and the pairs are unrolled with array functions.
-    ``group`` are the grouping keys (the user, possibly with more), ``carry``
-    the keys kept on the output rows.
+    Each user's entries are nested once, sorted by item (their number is
+    bounded by the user filter applied upstream); every entry is then paired
+    with the entries after it by two code-generated ``explode`` steps, so no
+    self join and no lambda function is needed. ``group`` are the grouping
+    keys (the user, possibly with more), ``carry`` the keys kept on the
+    output rows.
     """
     nested = entries.groupBy(*group).agg(
         F.array_sort(F.collect_list(F.struct(F.col("item_key").alias("k"),
                                              F.col(value).alias("v")))).alias("e"))
-    pairs = F.expr(
-        "flatten(transform(sequence(1, size(e)), i -> transform(slice(e, i + 1, size(e) - i), "
-        "b -> named_struct('item_a', element_at(e, i).k, 'item_b', b.k, "
-        "'product', element_at(e, i).v * b.v))))")
-    return nested.select(*carry, F.inline(pairs))
+    firsts = nested.select(*carry, "e", F.posexplode("e").alias("i", "a"))
+    later = F.slice(F.col("e"), F.col("i") + 2, F.size("e"))
+    return (firsts.select(*carry, "a", F.explode(later).alias("b"))
+            .select(*carry, F.col("a.k").alias("item_a"), F.col("b.k").alias("item_b"),
+                    (F.col("a.v") * F.col("b.v")).alias("product")))
 
 
 def pair_products(matrix: DataFrame) -> DataFrame:
