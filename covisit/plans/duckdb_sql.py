@@ -438,6 +438,167 @@ WITH c AS (SELECT sku AS item_key, count(*) AS n_rows FROM ratings WHERE sku IS
 SELECT item_key, n_rows, row_number() OVER (ORDER BY n_rows, item_key) - 1 AS idx FROM c
 """
 
+# -------------------------------------------------------- nested and stores
+
+USER_VECTORS = _NEIGHBOR + r"""
+SELECT usr AS user_id,
+       list(struct_pack(key := item_key, score := CAST(score AS FLOAT)) ORDER BY item_key) AS interacted_items
+FROM merged GROUP BY usr
+"""
+
+MERGED_USER_MATRIX = _NEIGHBOR + r"""
+SELECT usr AS user_id,
+       list(struct_pack(key := item_key, score := CAST(score AS FLOAT)) ORDER BY item_key) AS interacted_items
+FROM kept GROUP BY usr
+"""
+
+DAILY_USER_MATRIX = "WITH " + _TYPED + "," + _RUN + "," + _ENTRIES + r"""
+, daily AS (SELECT dt, usr, item_key, sum(score) AS score FROM scored GROUP BY ALL)
+SELECT dt, usr AS user_id,
+       list(struct_pack(key := item_key, score := CAST(score AS FLOAT)) ORDER BY item_key) AS interacted_items
+FROM daily GROUP BY dt, usr
+"""
+
+ITEM_NEIGHBORS = _NEIGHBOR + r"""
+, directed AS (
+  SELECT item_a AS item_key, item_b AS nb, CAST(cosine AS FLOAT) AS score FROM cosines
+  UNION ALL
+  SELECT item_b AS item_key, item_a AS nb, CAST(cosine AS FLOAT) AS score FROM cosines
+)
+SELECT item_key, list(struct_pack(key := nb, score := score) ORDER BY score DESC, nb) AS similarity_items
+FROM directed GROUP BY item_key
+"""
+
+POPULATED_DAYS = _NEIGHBOR + r"""
+SELECT DISTINCT s.dt FROM scored s, run WHERE s.dt BETWEEN run.as_of_day - 7 AND run.as_of_day - 3
+"""
+
+REFRESH_USER_SCORE_PARTIALS = _NEIGHBOR + r"""
+, days AS (SELECT CAST(d AS DATE) AS dt FROM run, generate_series(run.as_of_day - 7, run.as_of_day - 3, INTERVAL 1 DAY) g(d)),
+per_day AS (SELECT dt, count(DISTINCT usr) AS users, count(DISTINCT (usr, item_key)) AS entries FROM scored GROUP BY dt)
+SELECT d.dt, 'built' AS status, coalesce(p.users, 0) AS users, coalesce(p.entries, 0) AS entries
+FROM days d LEFT JOIN per_day p USING (dt)
+"""
+
+REFRESH_UNIT_PARTIALS = _SALES_Q + r"""
+, days AS (SELECT CAST(d AS DATE) AS dt FROM run, generate_series(run.as_of_day - 7, run.as_of_day - 3, INTERVAL 1 DAY) g(d)),
+per_day AS (SELECT dt, count(DISTINCT item_key) AS items, sum(quantity) AS units FROM sold GROUP BY dt)
+SELECT d.dt, 'built' AS status, coalesce(p.items, 0) AS items, CAST(coalesce(p.units, 0) AS BIGINT) AS units
+FROM days d LEFT JOIN per_day p USING (dt)
+"""
+
+VISITOR_EVENT_SESSIONS = "WITH " + _TYPED + r"""
+, ev AS (SELECT usr, local_ms, CASE WHEN event_type = 'productview' THEN view_item END AS item FROM valid),
+flagged AS (
+  SELECT *, CASE WHEN lag(local_ms) OVER (PARTITION BY usr ORDER BY local_ms) IS NULL
+                   OR local_ms - lag(local_ms) OVER (PARTITION BY usr ORDER BY local_ms) > 1800000
+                 THEN 1 ELSE 0 END AS opens
+  FROM ev
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY usr ORDER BY local_ms, opens DESC
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM flagged
+)
+SELECT usr AS "user", min(local_ms) AS start_ms, max(local_ms) AS end_ms, count(*) AS events,
+       count(DISTINCT item) AS items
+FROM numbered GROUP BY usr, session
+"""
+
+CATEGORY_PATHS = "WITH " + _HITS + r"""
+, cats AS (
+  SELECT DISTINCT p.v2productCategory AS category,
+         CASE hit.ecommerceaction.action_type WHEN '2' THEN ',' ELSE '|' END AS separator
+  FROM hits, unnest(hit.product) AS v(p)
+  WHERE hit.ecommerceaction.action_type IN ('2', '6') AND p.v2productCategory IS NOT NULL
+)
+SELECT category, separator,
+       list_transform(string_split(category, separator),
+                      lambda v: struct_pack(name := v, slug := replace(v, ' ', '-'))) AS path
+FROM cats
+"""
+
+EXPORT_VIEW_EVENTS = "WITH " + _SESSION_RUN + r"""
+, s AS (
+  SELECT w.* FROM web_sessions w, srun WHERE w.dt BETWEEN srun.as_of_day - 7 AND srun.as_of_day - 3
+)
+SELECT s.dt, s.fullvisitorid AS "user", h.page.pagePath AS url, h.referer AS referrer,
+       h.product[1].productSKU AS group_id, h.product[1].v2ProductName AS title,
+       h.product[1].productBrand AS brand, h.product[1].productPrice / 10000000.0 AS price,
+       coalesce(list_transform(string_split(h.product[1].v2productCategory, ','),
+                               lambda v: struct_pack(name := v, slug := replace(v, ' ', '-'))), []) AS categories,
+       s.hits[1].page.pagePath AS first_page
+FROM s, unnest(s.hits) AS u(h)
+WHERE h.ecommerceaction.action_type = '2'
+"""
+
+SESSIONS_TO_EVENTS = "WITH " + _SESSION_RUN + "," + _COMPLETE + r"""
+, s AS (SELECT f.* FROM flags f, srun WHERE f.dt BETWEEN srun.as_of_day - 7 AND srun.as_of_day - 3),
+h AS (SELECT s.dt, s.fullvisitorid, s.purchase_hits, s.bad, u.hit FROM s, unnest(s.hits) AS u(hit))
+SELECT dt, 'productview' AS kind, fullvisitorid AS "user", hit.page.pagePath AS url,
+       hit.product[1].productSKU AS item_key, NULL AS order_id, NULL AS query,
+       CAST(coalesce(len(hit.product), 0) AS INTEGER) AS n_products
+FROM h WHERE hit.ecommerceaction.action_type = '2'
+UNION ALL
+SELECT dt, 'search', fullvisitorid, hit.page.pagePath, NULL, NULL,
+       substr(hit.page.pagePath, instr(hit.page.pagePath, '/?q=') + 4), 0
+FROM h WHERE instr(hit.page.pagePath, '/?q=') > 0
+UNION ALL
+SELECT dt, 'orderconfirmation', fullvisitorid, hit.page.pagePath, NULL, hit.transaction.transactionId, NULL,
+       CAST(coalesce(len(hit.product), 0) AS INTEGER)
+FROM h WHERE hit.ecommerceaction.action_type = '6' AND purchase_hits > 0 AND NOT bad
+"""
+
+ITEM_NEIGHBORS_FROM_SESSIONS = "WITH " + _SESSION_RUN + "," + _COMPLETE + r"""
+, s AS (SELECT f.* FROM flags f, srun WHERE f.dt BETWEEN srun.as_of_day - 7 AND srun.as_of_day - 3),
+h AS (SELECT s.dt, s.fullvisitorid AS usr, s.purchase_hits, s.bad, u.hit FROM s, unnest(s.hits) AS u(hit)),
+views AS (
+  SELECT usr, hit.product[1].productSKU AS item_key, 0.5 AS w FROM h
+  WHERE hit.ecommerceaction.action_type = '2' AND hit.product[1].productSKU IS NOT NULL
+),
+orders AS (
+  SELECT row_number() OVER () AS oid, usr, hit.product AS product FROM h
+  WHERE hit.ecommerceaction.action_type = '6' AND purchase_hits > 0 AND NOT bad
+),
+order_items AS (
+  SELECT oid, usr, g.i,
+         CASE WHEN regexp_matches(product[g.i].productSKU, '-[0-9]')
+              THEN regexp_extract(product[g.i].productSKU, '(.*)-[0-9]+', 1) END AS grp
+  FROM orders, generate_series(1, CAST(coalesce(len(product), 0) AS BIGINT)) g(i)
+),
+cut AS (SELECT oid, min(i) FILTER (WHERE grp IS NULL) AS first_bad FROM order_items GROUP BY oid),
+entries AS (
+  SELECT usr, item_key, w FROM views
+  UNION ALL
+  SELECT o.usr, o.grp, 6.0 FROM order_items o JOIN cut c USING (oid)
+  WHERE c.first_bad IS NULL OR o.i < c.first_bad
+),
+merged AS (SELECT usr, item_key, sum(w) AS score FROM entries GROUP BY ALL),
+sizes AS (SELECT usr, count(*) AS n FROM merged GROUP BY usr),
+kept AS (SELECT m.* FROM merged m JOIN sizes z USING (usr) WHERE z.n BETWEEN 2 AND 20),
+norms AS (SELECT item_key, sqrt(sum(score * score)) AS norm FROM kept GROUP BY item_key),
+cosines AS (
+  SELECT a.item_key AS item_a, b.item_key AS item_b, sum(a.score * b.score) / (na.norm * nb.norm) AS cosine
+  FROM kept a JOIN kept b ON a.usr = b.usr AND a.item_key < b.item_key
+  JOIN norms na ON na.item_key = a.item_key JOIN norms nb ON nb.item_key = b.item_key
+  GROUP BY a.item_key, b.item_key, na.norm, nb.norm
+),
+directed AS (
+  SELECT item_a AS item_key, item_b AS nb, CAST(cosine AS FLOAT) AS score FROM cosines
+  UNION ALL
+  SELECT item_b, item_a, CAST(cosine AS FLOAT) FROM cosines
+)
+SELECT item_key, list(struct_pack(key := nb, score := score) ORDER BY score DESC, nb) AS similarity_items
+FROM directed GROUP BY item_key
+"""
+
+RATINGS_USER_VECTORS = "WITH " + _RATINGS + r"""
+SELECT fv AS user_id,
+       list(struct_pack(key := sku, score := CAST(score AS FLOAT)) ORDER BY sku) AS interacted_items
+FROM m JOIN sz USING (fv) WHERE sz.n_items BETWEEN 2 AND 200 GROUP BY fv
+"""
+
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "parse_event_lines": PARSE_EVENT_LINES,
@@ -479,4 +640,17 @@ BY_QUERY = {
     "ratings_similarity_exact": RATINGS_SIMILARITY_EXACT,
     "ratings_for_item": RATINGS_FOR_ITEM,
     "ratings_item_index": RATINGS_ITEM_INDEX,
+    "user_vectors": USER_VECTORS,
+    "merged_user_matrix": MERGED_USER_MATRIX,
+    "daily_user_matrix": DAILY_USER_MATRIX,
+    "item_neighbors": ITEM_NEIGHBORS,
+    "populated_days": POPULATED_DAYS,
+    "refresh_user_score_partials": REFRESH_USER_SCORE_PARTIALS,
+    "refresh_unit_partials": REFRESH_UNIT_PARTIALS,
+    "visitor_event_sessions": VISITOR_EVENT_SESSIONS,
+    "category_paths": CATEGORY_PATHS,
+    "export_view_events": EXPORT_VIEW_EVENTS,
+    "sessions_to_events": SESSIONS_TO_EVENTS,
+    "item_neighbors_from_sessions": ITEM_NEIGHBORS_FROM_SESSIONS,
+    "ratings_user_vectors": RATINGS_USER_VECTORS,
 }
