@@ -109,3 +109,16 @@ def test_neighbour_job_writes_outputs(spark, sf001, scratch):
     for row in lists.collect():
         scores = [(-e.score, e.key) for e in row.similarity_items]
         assert scores == sorted(scores)
+
+
+def test_day_range_lines_fails_on_a_missing_day(spark, sf001, scratch):
+    from pyspark.errors import PySparkException
+
+    from covisit.plans.sales import day_range_lines
+    lines = read_event_lines(spark, sf001)
+    lines.where(F.col("dt") != dt.date(2026, 11, 26)).write.parquet(f"{scratch}/event_lines.parquet")
+    with pytest.raises(PySparkException):
+        day_range_lines(spark, scratch).collect()
+    with pytest.raises(ValueError):
+        day_range_lines(spark, sf001, days_init=3, days_end=7)
+    assert [r.lines for r in day_range_lines(spark, sf001).collect()] == [109, 88, 123, 128, 159]
