@@ -107,6 +107,12 @@ def interaction_items() -> Column:
             .when(F.col("event_type") == F.lit(ORDER), order_prefix_items()))
 
 
+def utc_day(ms: Column) -> Column:
+    """UTC calendar day of an epoch-millisecond instant, whatever the session
+    time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(float(MS_PER_DAY))).cast("int"))
+
+
 def age_days(local_ms: Column, as_of_ms: int) -> Column:
     """Whole 24-hour periods between the event and the run time, floored;
     negative for events after the run time."""

@@ -256,7 +256,7 @@ GROUP BY item_key ORDER BY value DESC, item_key
 
 TRAILING_TOP_SELLERS = _SALES_Q + r"""
 , daily AS (SELECT dt, item_key, sum(quantity) AS units FROM sold GROUP BY ALL),
-span AS (SELECT min(dt) AS lo, max(dt) AS hi FROM daily),
+span AS (SELECT min(dt) AS lo, max(dt) AS hi FROM event_lines),
 ends AS (SELECT CAST(d AS DATE) AS window_end
          FROM span, generate_series(span.lo + 4, span.hi, INTERVAL 1 DAY) g(d)),
 win AS (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covisit import session as S
+from covisit.functions import events as E
 from covisit.operators import events as ev
 from covisit.plans import refresh as rf
 from covisit.schemas import TOP_SELLERS
@@ -72,15 +73,14 @@ def daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sold(spark, data_dir).groupBy("dt", "item_key").agg(F.sum("quantity").alias("units"))
 
 
-def trailing_units(daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+def trailing_units(daily: DataFrame, first, last, days: int = TRAILING_DAYS) -> DataFrame:
     """Units per item over the ``days`` filed days ending at each window end,
-    for every end day from the first full window to the last filed day.
+    for every end day from ``first + days - 1`` to ``last`` (dates or scalar
+    columns).
 
     Each daily row is copied to the ``days`` windows containing it, so the work
     is one aggregation keyed by (window end, item), with no self join.
     """
-    first = daily.select(F.min("dt")).scalar()
-    last = daily.select(F.max("dt")).scalar()
     ends = F.sequence(F.col("dt"), F.date_add(F.col("dt"), days - 1))
     return (daily.select("item_key", "units", F.explode(ends).alias("window_end"))
             .where((F.col("window_end") >= F.date_add(first, days - 1)) & (F.col("window_end") <= last))
@@ -95,15 +95,19 @@ def rank_within(df: DataFrame, part: str, value: str = "units") -> DataFrame:
 
 
 def trailing_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A five-day trailing ranking for every day of the span."""
-    tr = trailing_units(daily_units(spark, data_dir)).where(F.col("units") > 0)
+    """A five-day trailing ranking for every day of the filed span. The span
+    comes from the ``dt`` column alone, so finding it reads no line text."""
+    lines = read_event_lines(spark, data_dir)
+    first = lines.select(F.min("dt")).scalar()
+    last = lines.select(F.max("dt")).scalar()
+    tr = trailing_units(daily_units(spark, data_dir), first, last).where(F.col("units") > 0)
     return rank_within(tr, "window_end").select("window_end", "item_key", "units", "rank")
 
 
 def event_time_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per UTC event day (late-filed lines land on their own day)."""
     sold = _sold(spark, data_dir).where(F.col("local_ms").isNotNull())
-    day = F.to_date(F.timestamp_millis(F.col("local_ms")))
+    day = E.utc_day(F.col("local_ms"))
     return (sold.groupBy(day.alias("event_day"), "item_key")
             .agg(F.sum("quantity").alias("units")).where(F.col("units") > 0))
 
@@ -111,7 +115,7 @@ def event_time_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events by filed day and lag in days behind their event day."""
     valid = ev.valid_events(ev.typed_lines(read_event_lines(spark, data_dir)))
-    lag = F.datediff(F.col("dt"), F.to_date(F.timestamp_millis(F.col("local_ms"))))
+    lag = F.datediff(F.col("dt"), E.utc_day(F.col("local_ms")))
     return (valid.groupBy("dt", lag.cast("int").alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user").alias("users")))
 

@@ -22,6 +22,24 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings that shape plans without changing results; applied to any session
+# the jobs read through (see :func:`prepare`).
+PLAN_CONF = {
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def prepare(spark: SparkSession) -> None:
+    """Apply :data:`PLAN_CONF` to a session the caller built. Results do not
+    depend on these settings; they keep aggregations keyed on all their
+    columns and let adaptive execution split skewed joins."""
+    for key, value in PLAN_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "covisit",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from covisit.functions.events import MS_PER_DAY
 from covisit.schemas import RATINGS
+from covisit.session import prepare
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<data_dir>/<name>.parquet``."""
+    """A Parquet table stored as ``<data_dir>/<name>.parquet``. Reading also
+    applies the plan settings the jobs assume (:func:`covisit.session.prepare`)."""
+    prepare(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -39,6 +42,7 @@ def read_event_line_folders(spark: SparkSession, root: str) -> DataFrame:
     """Raw tracker lines filed as text (plain or gzip) under ``dt=YYYY-MM-DD``
     folders, as ``(dt DATE, line STRING)``; ``dt`` comes from partition
     discovery, so a range filter on it prunes folders before any file is read."""
+    prepare(spark)
     return (spark.read.option("basePath", root).text(root)
             .select(F.col("dt").cast("date").alias("dt"), F.col("value").alias("line")))
 

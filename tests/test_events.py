@@ -127,3 +127,16 @@ def test_two_day_goldens_of_daily_scores(spark):
     assert daily[(2, "2", "0")] == 6.0 and daily[(2, "3", "1")] == 0.5
     merged = {(r.user, r.item_key): r.score for r in sc.merged_user_scores(scored).collect()}
     assert merged[("0", "3")] == 2.0 and merged[("2", "0")] == 6.0 and merged[("3", "2")] == 6.0
+
+
+def test_event_days_do_not_depend_on_session_time_zone(spark, sf001):
+    from covisit.plans import sales
+    utc = sorted(tuple(r) for r in sales.late_event_lag(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        local = sorted(tuple(r) for r in sales.late_event_lag(spark, sf001).collect())
+        days = sorted(tuple(r) for r in sales.event_time_daily_units(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
+    assert days == sorted(tuple(r) for r in sales.event_time_daily_units(spark, sf001).collect())
