@@ -155,3 +155,28 @@ def test_pair_savings_report(spark, sf001):
     assert set(rows) == set(neighbors.SAVINGS_THRESHOLDS)
     assert all(r.pair_rows <= r.exact_pair_rows for r in rows.values())
     assert rows[0.9].pair_rows <= rows[0.1].pair_rows
+
+
+def test_exact_cosine_matches_mllib(spark):
+    from pyspark.mllib.linalg.distributed import RowMatrix
+    rng = np.random.default_rng(9)
+    m = rng.random((40, 9)) * (rng.random((40, 9)) < 0.4)
+    rows = spark.sparkContext.parallelize([r.tolist() for r in m], 4)
+    mllib = {(str(e.i), str(e.j)): e.value for e in
+             RowMatrix(rows).columnSimilarities().entries.collect()}
+    ours = {(r.item_a, r.item_b): r.cosine for r in sim.cosine_pairs(matrix_df(spark, m.tolist())).collect()}
+    assert ours.keys() == {k for k, v in mllib.items() if v != 0}
+    for k, v in ours.items():
+        assert math.isclose(v, mllib[k], rel_tol=1e-9)
+
+
+def test_zero_view_weight_skips_view_only_items(spark):
+    from covisit.operators import events as ev
+    from tests.helpers import day, line, lines_df
+    rows = [line(user="a", item="V"), line(user="a", etype="orderconfirmation", products=["P", "Q"]),
+            line(user="b", item="V"), line(user="b", item="W")]
+    valid = ev.valid_events(ev.typed_lines(lines_df(spark, [(day(0), r) for r in rows])))
+    matrix = sc.merged_user_scores(ev.scored_interactions(valid, 86_400_000, 0.0, 6.0, 0.03))
+    pairs = {(r.item_a, r.item_b) for r in sim.cosine_pairs(matrix).collect()}
+    assert pairs == {("P", "Q")}
+    assert sim.cosine_pairs_sampled(matrix.where("false"), 0.1).count() == 0
