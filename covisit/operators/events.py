@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from covisit.functions import events as E
 
 
-def typed_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def typed_lines(lines: DataFrame, keep_line: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``(dt, line)`` rows once into flat typed fields.
 
-    Columns: dt, [line], json_ok, tracker, user, event_type, ts_present,
-    local_ms, order_id, view_item, products, quantities, query.
+    Columns: dt, [line], [carry...], json_ok, tracker, user, event_type,
+    ts_present, local_ms, order_id, view_item, products, quantities, query.
 
     The typed fields leave through a one-element ``explode``. The optimizer
     moves filters below projections by inlining the projected expression, which
     would parse each line once for the filter and again for the output; a
     filter on a generator's output stays above it, so each line is parsed once.
     """
-    keep = ["dt", "line"] if keep_line else ["dt"]
+    keep = (["dt", "line"] if keep_line else ["dt"]) + list(carry)
     parsed = lines.select(*keep, E.parse_event_column(F.col("line")).alias("_parsed"))
     fields = F.struct(*E.typed_columns("_parsed"))
     return (parsed.select(*keep, F.explode(F.array(fields)).alias("_t"))

@@ -599,6 +599,78 @@ FROM m JOIN sz USING (fv) WHERE sz.n_items BETWEEN 2 AND 200 GROUP BY fv
 """
 
 
+RATINGS_NEIGHBOR_LISTS = "WITH " + _RATINGS + r"""
+, k AS (SELECT m.* FROM m JOIN sz USING (fv) WHERE sz.n_items BETWEEN 2 AND 200),
+pairs AS (
+  SELECT a.sku AS item_a, b.sku AS item_b, sum(a.score * b.score / (na.norm * nb.norm)) AS score
+  FROM k a JOIN k b ON a.fv = b.fv AND a.sku < b.sku
+  JOIN nm na ON na.sku = a.sku JOIN nm nb ON nb.sku = b.sku
+  WHERE na.norm > 0 AND nb.norm > 0
+  GROUP BY ALL
+),
+directed AS (
+  SELECT item_a AS item_key, item_b AS nb, CAST(score AS FLOAT) AS score FROM pairs
+  UNION ALL
+  SELECT item_b, item_a, CAST(score AS FLOAT) FROM pairs
+)
+SELECT item_key, list(struct_pack(key := nb, score := score) ORDER BY score DESC, nb) AS similarity_items
+FROM directed GROUP BY item_key
+"""
+
+ITEM_VIEW_CONVERSION = "WITH " + _TYPED + "," + _RUN + "," + _ENTRIES + r"""
+, ranged AS (
+  SELECT e.* FROM entries e, run WHERE e.dt BETWEEN run.as_of_day - 7 AND run.as_of_day - 3
+),
+per_user AS (
+  SELECT item_key, usr, count(*) FILTER (WHERE w = 0.5) AS views,
+         count(*) FILTER (WHERE w = 6.0) AS order_lines
+  FROM ranged GROUP BY ALL
+)
+SELECT item_key, sum(views) AS views, count(*) FILTER (WHERE views > 0) AS viewers,
+       sum(order_lines) AS order_lines, count(*) FILTER (WHERE order_lines > 0) AS buyers,
+       count(*) FILTER (WHERE views > 0 AND order_lines > 0) AS converted,
+       CASE WHEN count(*) FILTER (WHERE views > 0) > 0
+            THEN (count(*) FILTER (WHERE views > 0 AND order_lines > 0))::DOUBLE
+                 / count(*) FILTER (WHERE views > 0) END AS conversion
+FROM per_user GROUP BY item_key
+"""
+
+EXPORTED_EVENT_COUNTS = "WITH " + _SESSION_RUN + "," + _COMPLETE + r"""
+, s AS (SELECT f.* FROM flags f, srun WHERE f.dt BETWEEN srun.as_of_day - 7 AND srun.as_of_day - 3),
+h AS (SELECT s.dt, s.fullvisitorid AS usr, s.purchase_hits, s.bad, u.hit FROM s, unnest(s.hits) AS u(hit)),
+orders AS (
+  SELECT row_number() OVER () AS oid, dt, usr, hit.product AS product FROM h
+  WHERE hit.ecommerceaction.action_type = '6' AND purchase_hits > 0 AND NOT bad
+),
+items AS (
+  SELECT oid, g.i,
+         CASE WHEN regexp_matches(product[g.i].productSKU, '-[0-9]')
+              THEN regexp_extract(product[g.i].productSKU, '(.*)-[0-9]+', 1) END AS grp,
+         product[g.i].productQuantity AS quantity
+  FROM orders, generate_series(1, CAST(coalesce(len(product), 0) AS BIGINT)) g(i)
+),
+per_order AS (
+  SELECT o.oid, o.dt, o.usr,
+         coalesce(min(i.i) FILTER (WHERE i.grp IS NULL) - 1, count(i.i)) AS prefix,
+         count(i.i) FILTER (WHERE i.grp IS NULL) AS broken,
+         sum(i.quantity) AS units
+  FROM orders o LEFT JOIN items i USING (oid) GROUP BY o.oid, o.dt, o.usr
+),
+ev AS (
+  SELECT dt, 'productview' AS kind, usr, CASE WHEN hit.product[1].productSKU IS NOT NULL THEN 1 ELSE 0 END AS entries, 0 AS units
+  FROM h WHERE hit.ecommerceaction.action_type = '2'
+  UNION ALL
+  SELECT dt, 'search', usr, 0, 0 FROM h WHERE instr(hit.page.pagePath, '/?q=') > 0
+  UNION ALL
+  SELECT dt, 'orderconfirmation', usr, prefix, CASE WHEN broken = 0 THEN coalesce(units, 0) ELSE 0 END FROM per_order
+)
+SELECT dt, kind, count(*) AS lines, count(*) FILTER (WHERE usr <> '') AS valid_lines,
+       CAST(sum(CASE WHEN usr <> '' THEN entries ELSE 0 END) AS BIGINT) AS entries,
+       CAST(sum(CASE WHEN usr <> '' THEN units ELSE 0 END) AS BIGINT) AS units
+FROM ev GROUP BY dt, kind
+"""
+
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "parse_event_lines": PARSE_EVENT_LINES,
@@ -653,4 +725,7 @@ BY_QUERY = {
     "sessions_to_events": SESSIONS_TO_EVENTS,
     "item_neighbors_from_sessions": ITEM_NEIGHBORS_FROM_SESSIONS,
     "ratings_user_vectors": RATINGS_USER_VECTORS,
+    "ratings_neighbor_lists": RATINGS_NEIGHBOR_LISTS,
+    "item_view_conversion": ITEM_VIEW_CONVERSION,
+    "exported_event_counts": EXPORTED_EVENT_COUNTS,
 }

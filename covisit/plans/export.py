@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from covisit import session as S
 from covisit.functions import text as TX
+from covisit.functions import events as E
 from covisit.functions.events import ORDER, VIEW, TRACKER
 from covisit.operators import events as ev
 from covisit.operators import scoring as sc
@@ -186,3 +187,30 @@ def top_sellers_from_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     events, _ = _job_events(spark, data_dir)
     sold = ev.order_line_quantities(events.where(F.col("event_type") == F.lit(ORDER)))
     return sales.rank_sellers(sold.groupBy("item_key").agg(F.sum("quantity").alias("units")))
+
+
+def exported_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trip of the daily export: write the range's events as gzip JSON
+    lines, read the files back as raw lines and run them through the tracker
+    line parser. Per (dt, kind): lines written, valid_lines (passing the
+    neighbour job's checks), entries (neighbour interactions) and units (what
+    the top-seller job counts)."""
+    sessions, as_of_ms = sessions_in_range(spark, data_dir)
+    out = f"{S.new_run_dir(spark, 'export-round-trip')}/events"
+    run_export(spark, sessions, out, as_of_ms)
+    raw = spark.read.text(out).select(F.col("dt").cast("date"), F.col("kind"),
+                                      F.col("value").alias("line"))
+    typed = ev.typed_lines(raw, carry=("kind",))
+    reason = E.rejection_reason()
+    entries = F.when(reason.isNull(), F.size(F.coalesce(E.interaction_items(),
+                                                        F.array().cast("array<string>"))))
+    sold = ev.order_line_quantities(ev.sales_orders(typed))
+    units = sold.groupBy("dt").agg(F.sum("quantity").alias("units")).withColumn(
+        "kind", F.lit(ORDER))
+    counts = typed.groupBy("dt", "kind").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(reason.isNull(), 1)).alias("valid_lines"),
+        F.coalesce(F.sum(entries), F.lit(0)).cast("bigint").alias("entries"))
+    return (counts.join(units, ["dt", "kind"], "left")
+            .select("dt", "kind", "lines", "valid_lines", "entries",
+                    F.coalesce("units", F.lit(0)).cast("bigint").alias("units")))

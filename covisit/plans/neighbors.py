@@ -245,3 +245,29 @@ def visitor_event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     item = F.when(F.col("event_type") == F.lit("productview"), F.col("view_item"))
     return activity_sessions(valid.select("user", F.col("local_ms").alias("ts_ms"),
                                           item.alias("item")))
+
+
+def item_view_conversion(spark: SparkSession, data_dir: str, as_of=None,
+                         days_init: int = DAYS_INIT, days_end: int = DAYS_END) -> DataFrame:
+    """Per item over the run's day range, from the interactions the neighbour
+    job scores: views, viewers, order lines, buyers, converted (viewers who
+    also ordered it) and conversion = converted / viewers.
+
+    Counts are first taken per (item, user), so a visitor with a huge share
+    of the events costs one row per item it touched."""
+    lines = read_event_lines(spark, data_dir)
+    lo, hi = day_range(resolve_as_of(lines, as_of), days_init, days_end)
+    inter = ev.interactions(ev.valid_events(ev.typed_lines(in_range(lines, lo, hi))))
+    is_view = (F.col("event_type") == F.lit("productview")).cast("bigint")
+    per_user = inter.groupBy("item_key", "user").agg(
+        F.sum(is_view).alias("views"), F.sum(1 - is_view).alias("order_lines"))
+    viewed = F.col("views") > 0
+    ordered = F.col("order_lines") > 0
+    return (per_user.groupBy("item_key").agg(
+        F.sum("views").alias("views"),
+        F.count(F.when(viewed, 1)).alias("viewers"),
+        F.sum("order_lines").alias("order_lines"),
+        F.count(F.when(ordered, 1)).alias("buyers"),
+        F.count(F.when(viewed & ordered, 1)).alias("converted"))
+        .withColumn("conversion", F.when(F.col("viewers") > 0,
+                                         F.col("converted") / F.col("viewers"))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from covisit.operators import ratings as rt
 from covisit.operators import scoring as sc
+from covisit.operators import similarity as sim
 from covisit.sources.tables import read_ratings
 
 THRESHOLD, SEED = 0.1, 42
@@ -45,3 +46,10 @@ def ratings_similarity_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """DIMSUM-sampled ratings similarity at threshold 0.1."""
     return rt.similarity(_matrix(spark, data_dir), THRESHOLD, SEED)
+
+
+def ratings_neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ratings similarity published like the nightly job's output: one
+    row per item with its neighbours sorted by score, then key."""
+    pairs = rt.similarity(_matrix(spark, data_dir), None)
+    return sim.neighbor_lists(sim.directed_pairs(pairs))
