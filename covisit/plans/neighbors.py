@@ -15,7 +15,7 @@ from covisit.operators import events as ev
 from covisit.operators import scoring as sc
 from covisit.operators import similarity as sim
 from covisit.plans import refresh as rf
-from covisit.schemas import NEIGHBOR_LISTS, USER_MATRIX
+from covisit.schemas import DAILY_USER_MATRIX, NEIGHBOR_LISTS, USER_MATRIX
 from covisit.sources import sinks
 from covisit.sources.tables import day_range, filed_days, in_range, read_event_lines, resolve_as_of
 
@@ -133,7 +133,7 @@ def daily_user_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list(entry)).alias("interacted_items"))
     out = S.new_run_dir(spark, "daily-user-matrix")
     sinks.write_json_gz(nested, out, partition_by=["dt"])
-    return (spark.read.schema(USER_MATRIX.add("dt", "date")).json(out)
+    return (spark.read.schema(DAILY_USER_MATRIX).json(out)
             .select("dt", "user_id", "interacted_items"))
 
 

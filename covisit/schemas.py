@@ -49,6 +49,9 @@ USER_MATRIX = T.StructType([
     T.StructField("interacted_items", T.ArrayType(SCORE_ENTRY)),
 ])
 
+# The user matrix as stored per day, with its ``dt`` partition column.
+DAILY_USER_MATRIX = T.StructType(USER_MATRIX.fields + [T.StructField("dt", T.DateType())])
+
 # Published neighbour lists.
 NEIGHBOR_LISTS = T.StructType([
     T.StructField("item_key", T.StringType()),
