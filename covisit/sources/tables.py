@@ -26,10 +26,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     as one row group reads as a single split. Large inputs already read as
     many splits and are returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD view (Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
