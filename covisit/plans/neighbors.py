@@ -7,7 +7,9 @@ cosine (exact, or DIMSUM-sampled) -> neighbour lists published as gzip JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from covisit import session as S
@@ -19,6 +21,8 @@ from covisit.schemas import DAILY_USER_MATRIX, NEIGHBOR_LISTS, USER_MATRIX
 from covisit.sources import sinks
 from covisit.sources.tables import day_range, filed_days, in_range, read_event_lines, resolve_as_of
 
+log = logging.getLogger(__name__)
+
 # Defaults of the nightly run: day offsets, event weights, daily decay rate,
 # user size limits, DIMSUM threshold and sampling seed.
 DAYS_INIT, DAYS_END = 7, 3
@@ -86,9 +90,29 @@ def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.parsed_events(_typed(spark, data_dir))
 
 
+REASONS = ("not_json", "wrong_tracker", "no_user", "no_timestamp", "bad_timestamp")
+
+
+def run_quarantine(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, int]:
+    """Write the lines the neighbour job cannot use, with their first failing
+    check, as Parquet folders by day under ``out``; return (and log) the
+    number of rejects per reason, counted while the files are written."""
+    bad = ev.quarantine(ev.typed_lines(lines, keep_line=True))
+    obs = Observation("quarantine")
+    counted = bad.observe(obs, *[F.count(F.when(F.col("reason") == F.lit(r), 1)).alias(r)
+                                 for r in REASONS])
+    counted.write.mode("overwrite").partitionBy("dt").parquet(out)
+    counts = {r: int(obs.get.get(r, 0)) for r in REASONS}
+    log.info("quarantined lines per reason: %s", counts)
+    return counts
+
+
 def event_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines the neighbour job cannot use, with the first reason."""
-    return ev.quarantine(_typed(spark, data_dir, keep_line=True))
+    """Lines the neighbour job cannot use, with the first reason; written to
+    a quarantine folder by day and read back."""
+    out = f"{S.new_run_dir(spark, 'quarantine')}/lines"
+    run_quarantine(spark, read_event_lines(spark, data_dir), out)
+    return spark.read.parquet(out).select(F.col("dt").cast("date"), "line", "reason")
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:

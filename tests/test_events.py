@@ -140,3 +140,13 @@ def test_event_days_do_not_depend_on_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert local == utc
     assert days == sorted(tuple(r) for r in sales.event_time_daily_units(spark, sf001).collect())
+
+
+def test_quarantine_job_counts_reasons(spark, odd, scratch):
+    from covisit.plans import neighbors
+    from covisit.sources.tables import read_event_lines
+    counts = neighbors.run_quarantine(spark, read_event_lines(spark, odd), f"{scratch}/q")
+    written = spark.read.parquet(f"{scratch}/q")
+    by_reason = {r.reason: r["count"] for r in written.groupBy("reason").count().collect()}
+    assert {k: v for k, v in counts.items() if v} == by_reason
+    assert sum(counts.values()) == written.count() > 0
