@@ -43,7 +43,7 @@ typed AS (
     END AS local_ms
   FROM typed0
 ),
-judged AS (
+checked AS (
   SELECT *,
     CASE WHEN NOT ok THEN 'not_json'
          WHEN tracker IS DISTINCT FROM 'fish' THEN 'wrong_tracker'
@@ -53,7 +53,7 @@ judged AS (
     END AS reason
   FROM typed
 ),
-valid AS (SELECT * FROM judged WHERE reason IS NULL)
+valid AS (SELECT * FROM checked WHERE reason IS NULL)
 """
 
 _RUN = r"""
@@ -105,7 +105,7 @@ FROM typed WHERE ok
 """
 
 EVENT_LINE_QUARANTINE = "WITH " + _TYPED + r"""
-SELECT dt, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT dt, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
 VALID_EVENTS = "WITH " + _TYPED + r"""

@@ -50,11 +50,12 @@ def run_item_neighbors(spark: SparkSession, lines: DataFrame, store: str, neighb
     rf.refresh_user_scores(spark, lines, store, as_of_ms, days_init, days_end, force, present)
     matrix = rf.scored_matrix_from_store(spark, store, as_of_ms, days_init, days_end,
                                          w_browse, w_purchase, decay)
-    # Both outputs read the kept matrix; a reliable checkpoint in the shared
-    # folder computes it once and cuts the lineage back to the raw lines.
-    S.shared_dir(spark)
-    kept = sc.keep_active_users(matrix, min_items, max_items).checkpoint()
+    kept = sc.keep_active_users(matrix, min_items, max_items)
     if users_matrix_out:
+        # Two outputs read the kept matrix; a reliable checkpoint in the shared
+        # folder computes it once and cuts the lineage back to the store.
+        S.shared_dir(spark)
+        kept = kept.checkpoint()
         sinks.write_json_gz(sc.nest_vectors(kept), users_matrix_out)
     pairs = sim.similarity(kept, threshold, seed)
     lists = sim.neighbor_lists(sim.directed_pairs(pairs))
