@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,20 @@ def to_epoch_ms(value) -> int:
     return int(dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
+_DAY_FOLDER = re.compile(r"/dt=(\d{4}-\d{2}-\d{2})/")
+
+
 def filed_days(lines: DataFrame) -> set[dt.date]:
-    """The distinct filed days of a source (one small row per day)."""
+    """The distinct filed days of a source.
+
+    For day folders (``.../dt=YYYY-MM-DD/...``) the days come from the file
+    listing Spark already holds, so no line is read. Otherwise (a table with
+    ``dt`` as a column) only that column is scanned.
+    """
+    files = lines.inputFiles()
+    days = [_DAY_FOLDER.search(f) for f in files]
+    if files and all(days):
+        return {dt.date.fromisoformat(m.group(1)) for m in days}
     return {r[0] for r in lines.select("dt").distinct().collect()}
 
 
@@ -96,7 +109,8 @@ def resolve_as_of(lines: DataFrame, as_of=None, days: set[dt.date] | None = None
     latest filed day, i.e. the nightly run that follows the newest data."""
     if as_of is not None:
         return to_epoch_ms(as_of)
-    latest = max(days) if days else lines.agg(F.max("dt")).first()[0]
+    days = days if days is not None else filed_days(lines)
+    latest = max((d for d in days if d is not None), default=None)
     if latest is None:
         raise ValueError("the source holds no filed day")
     return to_epoch_ms(latest + dt.timedelta(days=1))

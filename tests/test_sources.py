@@ -1,6 +1,7 @@
 """Readers and writers: dated text folders, CSV ratings, nested partials,
 staging tables and parameterised SQL."""
 
+import datetime as dt
 import gzip
 import os
 
@@ -62,3 +63,13 @@ def test_staging_table_is_replaced(spark, scratch):
     sinks.materialize_table(df, "covisit_staging_test", os.path.join(scratch, "t"))
     sinks.materialize_table(df.union(df), "covisit_staging_test", os.path.join(scratch, "t"))
     assert spark.table("covisit_staging_test").count() == 2
+
+
+def test_filed_days_from_folder_names(spark, scratch):
+    from covisit.sources.tables import filed_days
+    for d in ("2026-11-02", "2026-11-05"):
+        os.makedirs(os.path.join(scratch, f"dt={d}"))
+        with gzip.open(os.path.join(scratch, f"dt={d}", "part-0.gz"), "wt") as f:
+            f.write("{}\n")
+    lines = read_event_line_folders(spark, scratch)
+    assert filed_days(lines) == {dt.date(2026, 11, 2), dt.date(2026, 11, 5)}
