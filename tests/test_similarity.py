@@ -180,3 +180,17 @@ def test_zero_view_weight_skips_view_only_items(spark):
     pairs = {(r.item_a, r.item_b) for r in sim.cosine_pairs(matrix).collect()}
     assert pairs == {("P", "Q")}
     assert sim.cosine_pairs_sampled(matrix.where("false"), 0.1).count() == 0
+
+
+def test_sampled_job_lists_against_exact_job(spark, sf001):
+    exact = {(r.item_key, e.key): e.score for r in neighbors.item_neighbors(spark, sf001).collect()
+             for e in r.similarity_items}
+    sampled = {(r.item_key, e.key): e.score for r in
+               neighbors.item_neighbors_sampled(spark, sf001).collect() for e in r.similarity_items}
+    stats = {r.item_key: r for r in neighbors.item_sampling_stats(spark, sf001).collect()}
+    gamma = math.sqrt(10 * math.log(next(iter(stats.values())).n_items) / 0.1)
+    assert set(sampled) <= set(exact)
+    for (a, b), v in sampled.items():
+        assert (b, a) in sampled and sampled[(b, a)] == v
+        if stats[a].norm <= gamma and stats[b].norm <= gamma:
+            assert math.isclose(v, exact[(a, b)], rel_tol=1e-5)
