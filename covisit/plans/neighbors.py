@@ -59,7 +59,11 @@ def run_item_neighbors(spark: SparkSession, lines: DataFrame, store: str, neighb
         sinks.write_json_gz(sc.nest_vectors(kept), users_matrix_out)
     pairs = sim.similarity(kept, threshold, seed)
     lists = sim.neighbor_lists(sim.directed_pairs(pairs))
-    sinks.write_json_gz(lists, neighbor_out)
+    obs = Observation("neighbor_lists")
+    sinks.write_json_gz(lists.observe(obs, F.count(F.lit(1)).alias("items"),
+                                      F.sum(F.size("similarity_items")).alias("entries")),
+                        neighbor_out)
+    log.info("published neighbour lists: %s", obs.get)
     return spark.read.schema(NEIGHBOR_LISTS).json(neighbor_out)
 
 

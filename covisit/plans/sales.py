@@ -8,8 +8,9 @@ units descending, then item key, published as gzip JSON in rank order.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covisit import session as S
@@ -21,6 +22,8 @@ from covisit.sources import sinks
 from covisit.sources.tables import (day_label, day_range, filed_days, in_range,
                                     read_event_lines, resolve_as_of)
 
+log = logging.getLogger(__name__)
+
 DAYS_INIT, DAYS_END = 7, 3
 TRAILING_DAYS = 5
 
@@ -40,7 +43,10 @@ def run_top_sellers(spark: SparkSession, lines: DataFrame, store: str, out: str,
     as_of_ms = resolve_as_of(lines, as_of, present)
     rf.refresh_units(spark, lines, store, as_of_ms, days_init, days_end, force, present)
     ranking = rank_sellers(rf.units_from_store(spark, store, as_of_ms, days_init, days_end))
-    sinks.write_json_gz(ranking, out)
+    obs = Observation("top_sellers")
+    sinks.write_json_gz(ranking.observe(obs, F.count(F.lit(1)).alias("items"),
+                                        F.sum("value").alias("units")), out)
+    log.info("published top sellers: %s", obs.get)
     return (spark.read.schema(TOP_SELLERS).json(out)
             .orderBy(F.desc("value"), F.asc("item_key")))
 

@@ -33,3 +33,17 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<dt:date,line:string>" in plan
     plan = plan_text(export.session_hits(spark, sf001))
     assert "visitstarttime" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("query", [neighbors.valid_events, neighbors.merged_user_scores,
+                                   sales.daily_units],
+                         ids=lambda q: q.__name__)
+def test_each_line_is_parsed_once(spark, sf001, query):
+    plan = plan_text(query(spark, sf001))
+    assert plan.count("from_json(") == 1
+
+
+def test_raw_events_are_summed_before_the_user_filter(spark, sf001):
+    plan = plan_text(neighbors.item_cosine_pairs(spark, sf001))
+    assert "LeftSemi" not in plan
+    assert "hashpartitioning(user#" in plan and ", item_key#" in plan
