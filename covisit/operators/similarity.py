@@ -44,11 +44,13 @@ def oversampling_factor(matrix: DataFrame, threshold: float = 0.1) -> DataFrame:
                     gamma_column(F.col("n_items"), threshold).alias("gamma"))
 
 
-def sampling_stats(matrix: DataFrame, threshold: float = 0.1) -> DataFrame:
+def sampling_stats(matrix: DataFrame, threshold: float = 0.1,
+                   norms: DataFrame | None = None) -> DataFrame:
     """Per item with a nonzero norm: item_key, norm, p = gamma / norm,
     q = min(gamma, norm), n_items, gamma. ``n_items`` counts those items and is
-    attached as a scalar subquery, evaluated once."""
-    norms = item_norms(matrix).where(F.col("norm") > 0)
+    attached as a scalar subquery, evaluated once. ``norms`` may pass the
+    item norms already materialised, so the count does not rebuild them."""
+    norms = (norms if norms is not None else item_norms(matrix)).where(F.col("norm") > 0)
     n = norms.select(F.count(F.lit(1))).scalar()
     gamma = gamma_column(n, threshold)
     return (norms.withColumn("n_items", n).withColumn("gamma", gamma)
@@ -73,10 +75,11 @@ def normalized_entries(matrix: DataFrame) -> DataFrame:
             .select("user", "item_key", (F.col("score") / F.col("norm")).alias("value")))
 
 
-def sampled_entries(matrix: DataFrame, threshold: float = 0.1, seed: int = 42) -> DataFrame:
+def sampled_entries(matrix: DataFrame, threshold: float = 0.1, seed: int = 42,
+                    norms: DataFrame | None = None) -> DataFrame:
     """DIMSUM sample of the matrix: each entry kept with probability min(1, p)
     of its item and scaled by 1 / q: (user, item_key, scaled)."""
-    stats = sampling_stats(matrix, threshold).select("item_key", "p", "q")
+    stats = sampling_stats(matrix, threshold, norms).select("item_key", "p", "q")
     return (matrix.join(stats, "item_key")
             .where(uniform_draw(seed, "user", "item_key") < F.col("p"))
             .select("user", "item_key", (F.col("score") / F.col("q")).alias("scaled")))
@@ -116,18 +119,21 @@ def cosine_pairs(matrix: DataFrame) -> DataFrame:
             .agg(F.sum("product").alias("cosine")))
 
 
-def cosine_pairs_sampled(matrix: DataFrame, threshold: float = 0.1, seed: int = 42) -> DataFrame:
+def cosine_pairs_sampled(matrix: DataFrame, threshold: float = 0.1, seed: int = 42,
+                         norms: DataFrame | None = None) -> DataFrame:
     """DIMSUM estimate of :func:`cosine_pairs`: item_a, item_b, estimate."""
-    return (pair_rows(sampled_entries(matrix, threshold, seed), "scaled")
+    return (pair_rows(sampled_entries(matrix, threshold, seed, norms), "scaled")
             .groupBy("item_a", "item_b").agg(F.sum("product").alias("estimate")))
 
 
-def similarity(matrix: DataFrame, threshold: float | None = None, seed: int = 42) -> DataFrame:
+def similarity(matrix: DataFrame, threshold: float | None = None, seed: int = 42,
+               norms: DataFrame | None = None) -> DataFrame:
     """Exact cosine when ``threshold`` is None or at most 1e-6, else the DIMSUM
     estimate; columns item_a, item_b, score."""
     if threshold is None or threshold <= EXACT_THRESHOLD:
         return cosine_pairs(matrix).withColumnRenamed("cosine", "score")
-    return cosine_pairs_sampled(matrix, threshold, seed).withColumnRenamed("estimate", "score")
+    return (cosine_pairs_sampled(matrix, threshold, seed, norms)
+            .withColumnRenamed("estimate", "score"))
 
 
 def directed_pairs(pairs: DataFrame, score: str = "score") -> DataFrame:

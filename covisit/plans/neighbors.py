@@ -57,7 +57,14 @@ def run_item_neighbors(spark: SparkSession, lines: DataFrame, store: str, neighb
         S.shared_dir(spark)
         kept = kept.checkpoint()
         sinks.write_json_gz(sc.nest_vectors(kept), users_matrix_out)
-    pairs = sim.similarity(kept, threshold, seed)
+    norms = None
+    if threshold is not None and threshold > sim.EXACT_THRESHOLD:
+        # The sampling statistics need the item count before any entry is
+        # sampled; a checkpoint of the per-item norms (one row per item)
+        # serves both the count and the join without rebuilding the matrix.
+        S.shared_dir(spark)
+        norms = sim.item_norms(kept).checkpoint()
+    pairs = sim.similarity(kept, threshold, seed, norms)
     lists = sim.neighbor_lists(sim.directed_pairs(pairs))
     obs = Observation("neighbor_lists")
     sinks.write_json_gz(lists.observe(obs, F.count(F.lit(1)).alias("items"),
