@@ -53,7 +53,8 @@ def typed_columns(parsed: str = "_parsed") -> list[Column]:
         F.expr(f"coalesce(size({parsed}) = 1 AND try_element_at({parsed}, 1) IS NOT NULL, false)")
         .alias("json_ok"),
         F.expr(f"{ev}.source.tracker").alias("tracker"),
-        F.expr(f"{ev}.identifiers.djUCID.value").alias("user"),
+        F.expr(f"CASE WHEN schema_of_variant({ev}.identifiers.djUCID.value) = 'STRING' "
+               f"THEN variant_get({ev}.identifiers.djUCID.value, '$', 'string') END").alias("user"),
         F.expr(f"{ev}.type").alias("event_type"),
         F.expr(f"{ev}.local_timestamp IS NOT NULL AND NOT is_variant_null({ev}.local_timestamp)")
         .alias("ts_present"),

@@ -22,7 +22,8 @@ typed0 AS (
   SELECT dt, line, line_id, ok,
     CASE WHEN ok THEN json_extract_string(line, '$.event.type') END AS event_type,
     CASE WHEN ok THEN json_extract_string(line, '$.event.source.tracker') END AS tracker,
-    CASE WHEN ok THEN json_extract_string(line, '$.event.identifiers.djUCID.value') END AS usr,
+    CASE WHEN ok AND json_type(json_extract(line, '$.event.identifiers.djUCID.value')) = 'VARCHAR'
+         THEN json_extract_string(line, '$.event.identifiers.djUCID.value') END AS usr,
     CASE WHEN ok THEN json_extract(line, '$.event.local_timestamp') END AS ts_json,
     CASE WHEN ok THEN json_extract_string(line, '$.event.details.order_id') END AS order_id,
     CASE WHEN ok THEN json_extract_string(line, '$.event.details.product.group_id') END AS view_item,

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # The fields of one tracker event that any job reads. Values whose JSON type
-# varies between senders (the event time and the order quantities) are read as
-# VARIANT so that a number can be told apart from a numeric string.
+# matters (the event time and the order quantities, which may be numbers or
+# numeric strings, and the visitor id, which must be a string) are read as
+# VARIANT so that the JSON type can be checked.
 EVENT_FIELDS = T.StructType([
     T.StructField("event", T.StructType([
         T.StructField("type", T.StringType()),
@@ -17,7 +18,7 @@ EVENT_FIELDS = T.StructType([
         ])),
         T.StructField("identifiers", T.StructType([
             T.StructField("djUCID", T.StructType([
-                T.StructField("value", T.StringType()),
+                T.StructField("value", T.VariantType()),
             ])),
         ])),
         T.StructField("details", T.StructType([

@@ -30,6 +30,7 @@ def test_quarantine_reasons_in_order(spark):
         line(tracker="Fish", item="A"),
         line(user="", item="A"),
         line(user="u", item="A", drop=("identifiers",)),
+        line(user=123, item="A"),
         line(item="A", drop=("local_timestamp",)),
         line(item="A", ts=None),
         line(item="A", ts="ontem"),
@@ -37,7 +38,7 @@ def test_quarantine_reasons_in_order(spark):
         line(item="A", ts=" 12"),
     ]
     got = [r.reason for r in ev.quarantine(typed(spark, rows)).orderBy(F.monotonically_increasing_id()).collect()]
-    assert got == ["not_json"] * 6 + ["wrong_tracker", "no_user", "no_user", "no_timestamp",
+    assert got == ["not_json"] * 6 + ["wrong_tracker", "no_user", "no_user", "no_user", "no_timestamp",
                                      "no_timestamp", "bad_timestamp", "bad_timestamp",
                                      "bad_timestamp"]
 
