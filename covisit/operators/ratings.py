@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from covisit.operators import scoring as sc
 from covisit.operators import similarity as sim
+from covisit.session import shared_dir
 
 MIN_ITEMS, MAX_ITEMS = 2, 200
 
@@ -93,9 +94,13 @@ def dense_index(df: DataFrame, order: list[str], name: str = "idx") -> DataFrame
 
     Rows are range-partitioned on the order keys; each partition numbers its
     own rows, and a partition's offset is the row count of the partitions
-    before it (one small row per partition, broadcast back).
+    before it (one small row per partition, broadcast back). The partitioned
+    rows are checkpointed, so the numbering and the partition sizes read the
+    very same partitions even if a stage is recomputed.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+              .checkpoint())
     local = Window.partitionBy("_part").orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
