@@ -125,26 +125,32 @@ def run_export(spark: SparkSession, sessions: DataFrame, out: str, exported_at_m
 # ------------------------------------------------------------------ queries
 
 def session_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per hit: dt, fullvisitorid, visitid, hit_number, action_type, page_path, n_products."""
     return ss.session_hits(read_web_sessions(spark, data_dir))
 
 
 def product_view_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product view hits with their single SKU (several products fail the query)."""
     return ss.product_view_hits(read_web_sessions(spark, data_dir))
 
 
 def complete_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose orders may be exported, with their purchase hit count."""
     return ss.complete_purchase_sessions(read_web_sessions(spark, data_dir))
 
 
 def export_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range's product view events in the export's flat form."""
     return ss.export_view_events(sessions_in_range(spark, data_dir)[0])
 
 
 def export_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range's order events from complete sessions, with SKU groups and quantities."""
     return ss.export_order_events(sessions_in_range(spark, data_dir)[0])
 
 
 def export_search_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range's keyword search events: dt, user, url, query, query_type."""
     return ss.export_search_events(sessions_in_range(spark, data_dir)[0])
 
 
@@ -158,14 +164,17 @@ def sessions_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_sku_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU seen on purchase hits with its group and alias pair."""
     return ss.order_sku_groups(read_web_sessions(spark, data_dir))
 
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category text and separator split into name and slug paths."""
     return ss.category_paths(read_web_sessions(spark, data_dir))
 
 
 def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and distinct searchers per day and exported query."""
     return ss.search_term_counts(ss.export_search_events(read_web_sessions(spark, data_dir)))
 
 

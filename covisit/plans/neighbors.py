@@ -128,14 +128,19 @@ def event_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines passing the tracker, visitor and event-time checks, any type: dt, user, event_type,
+    local_ms."""
     return ev.valid_events(_typed(spark, data_dir)).select("dt", "user", "event_type", "local_ms")
 
 
 def view_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per valid product view with a group id: dt, user, item_key, local_ms."""
     return ev.view_interactions(ev.valid_events(_typed(spark, data_dir)))
 
 
 def order_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines of valid orders up to the first product without a group id: dt, user, order_id,
+    position, item_key, local_ms."""
     return ev.order_interactions(ev.valid_events(_typed(spark, data_dir)))
 
 
@@ -179,6 +184,7 @@ def merged_matrix(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def merged_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-item scores summed over the run's day range, all users: user, item_key, score."""
     return merged_matrix(spark, data_dir)
 
 
@@ -187,6 +193,7 @@ def kept_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of the merged range matrix with 2 to 20 distinct items: user, n_items."""
     return sc.active_users(merged_matrix(spark, data_dir), MIN_ITEMS, MAX_ITEMS)
 
 
@@ -204,35 +211,43 @@ def merged_user_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column norms of the kept matrix: item_key, norm, users."""
     return sim.item_norms(kept_matrix(spark, data_dir))
 
 
 def oversampling_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DIMSUM factor for threshold 0.1 from the kept matrix: n_items, threshold, gamma."""
     return sim.oversampling_factor(kept_matrix(spark, data_dir), THRESHOLD)
 
 
 def item_sampling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item of the kept matrix: item_key, norm, p, q, n_items (threshold 0.1)."""
     return sim.sampling_stats(kept_matrix(spark, data_dir), THRESHOLD).select(
         "item_key", "norm", "p", "q", "n_items")
 
 
 def sampled_scaled_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded DIMSUM sample of the kept matrix: user, item_key, scaled."""
     return sim.sampled_entries(kept_matrix(spark, data_dir), THRESHOLD, SEED)
 
 
 def item_pair_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item pairs sharing a kept user: item_a, item_b, users, dot."""
     return sim.pair_products(kept_matrix(spark, data_dir))
 
 
 def item_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact cosine of item pairs sharing a kept user: item_a, item_b, cosine."""
     return sim.cosine_pairs(kept_matrix(spark, data_dir))
 
 
 def item_cosine_pairs_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DIMSUM estimate of the pair cosines at threshold 0.1: item_a, item_b, estimate."""
     return sim.cosine_pairs_sampled(kept_matrix(spark, data_dir), THRESHOLD, SEED)
 
 
 def directed_neighbor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both directions of every exact pair: item_key, neighbor_key, score."""
     return sim.directed_pairs(sim.cosine_pairs(kept_matrix(spark, data_dir)), "cosine")
 
 

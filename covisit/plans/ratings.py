@@ -18,14 +18,17 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated item with a nonzero norm: item_key, norm, n_items, gamma, p, q (threshold 0.1)."""
     return rt.item_stats(_matrix(spark, data_dir), THRESHOLD)
 
 
 def ratings_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters with 2 to 200 distinct items: user, n_items, n_rows."""
     return rt.active_raters(read_ratings(spark, data_dir))
 
 
 def ratings_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept rater's summed scores as one nested vector: user_id, interacted_items."""
     kept = sc.keep_active_users(_matrix(spark, data_dir), rt.MIN_ITEMS, rt.MAX_ITEMS)
     return sc.nest_vectors(kept)
 
@@ -36,10 +39,13 @@ def ratings_for_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_item_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense zero-based item index by row count, then key: item_key, n_rows, idx."""
     return rt.item_index(read_ratings(spark, data_dir))
 
 
 def ratings_similarity_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ratings similarity, norms over all raters, pairs from raters with 2..200 items:
+    item_a, item_b, score."""
     return rt.similarity(_matrix(spark, data_dir), None)
 
 

@@ -71,6 +71,7 @@ def _sold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines as the top-seller job counts them: dt, order_id, position, item_key, quantity."""
     return _sold(spark, data_dir).select("dt", "order_id", "position", "item_key", "quantity")
 
 
