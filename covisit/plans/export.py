@@ -116,8 +116,11 @@ def run_export(spark: SparkSession, sessions: DataFrame, out: str, exported_at_m
     events = ss.exported_events(sessions, "device", "visitstarttime")
     records = event_record(events, exported_at_ms, hit_time_ms() if use_hit_time else None)
     if staging_table:
+        # The staging table holds the query result; the files are extracted
+        # from it, so the sessions are unrolled once.
         sinks.materialize_table(records, staging_table, f"{out}-staging",
                                 partition_by=["dt", "kind"])
+        records = spark.table(staging_table).select("dt", "kind", "event", "created_at")
     sinks.write_json_gz(records, out, partition_by=["dt", "kind"])
     return ss.events_summary(events)
 
