@@ -28,9 +28,30 @@ PLACEHOLDER_BID = "11"
 PLACEHOLDER_CUSTOMER_USER_ID = "_392"
 
 
+# Nested fields each report reads; the scan of the sessions reads only these.
+_KEYS = ["dt", "fullvisitorid", "visitid"]
+_ACTION = "hits.ecommerceaction.action_type"
+_PATH = "hits.page.pagePath"
+_SKU = "hits.product.productSKU"
+_QTY = "hits.product.productQuantity"
+HIT_FIELDS = _KEYS + ["hits.hitNumber", _ACTION, _PATH, _SKU]
+VIEW_HIT_FIELDS = _KEYS + ["hits.hitNumber", _ACTION, _SKU]
+COMPLETE_FIELDS = _KEYS + [_ACTION, _SKU, _QTY]
+SEARCH_FIELDS = _KEYS + [_PATH]
+VIEW_FIELDS = _KEYS + [_ACTION, _PATH, _SKU, _QTY, "hits.referer", "hits.product.v2ProductName",
+                       "hits.product.productBrand", "hits.product.productPrice",
+                       "hits.product.v2productCategory"]
+ORDER_FIELDS = _KEYS + [_ACTION, _SKU, _QTY, "hits.transaction.transactionId",
+                        "hits.product.productPrice"]
+SKU_FIELDS = _KEYS + [_ACTION, _SKU]
+CATEGORY_FIELDS = _KEYS + [_ACTION, "hits.product.v2productCategory"]
+JOB_FIELDS = _KEYS + [_ACTION, _PATH, _SKU, _QTY, "hits.transaction.transactionId"]
+
+
 def sessions_in_range(spark: SparkSession, data_dir: str, as_of=None,
-                      days_init: int = DAYS_INIT, days_end: int = DAYS_END):
-    sessions = read_web_sessions(spark, data_dir)
+                      days_init: int = DAYS_INIT, days_end: int = DAYS_END,
+                      fields: list[str] | None = None):
+    sessions = read_web_sessions(spark, data_dir, fields)
     as_of_ms = resolve_as_of(sessions, as_of)
     lo, hi = day_range(as_of_ms, days_init, days_end)
     return in_range(sessions, lo, hi), as_of_ms
@@ -129,32 +150,32 @@ def run_export(spark: SparkSession, sessions: DataFrame, out: str, exported_at_m
 
 def session_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hit: dt, fullvisitorid, visitid, hit_number, action_type, page_path, n_products."""
-    return ss.session_hits(read_web_sessions(spark, data_dir))
+    return ss.session_hits(read_web_sessions(spark, data_dir, HIT_FIELDS))
 
 
 def product_view_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product view hits with their single SKU (several products fail the query)."""
-    return ss.product_view_hits(read_web_sessions(spark, data_dir))
+    return ss.product_view_hits(read_web_sessions(spark, data_dir, VIEW_HIT_FIELDS))
 
 
 def complete_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose orders may be exported, with their purchase hit count."""
-    return ss.complete_purchase_sessions(read_web_sessions(spark, data_dir))
+    return ss.complete_purchase_sessions(read_web_sessions(spark, data_dir, COMPLETE_FIELDS))
 
 
 def export_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range's product view events in the export's flat form."""
-    return ss.export_view_events(sessions_in_range(spark, data_dir)[0])
+    return ss.export_view_events(sessions_in_range(spark, data_dir, fields=VIEW_FIELDS)[0])
 
 
 def export_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range's order events from complete sessions, with SKU groups and quantities."""
-    return ss.export_order_events(sessions_in_range(spark, data_dir)[0])
+    return ss.export_order_events(sessions_in_range(spark, data_dir, fields=ORDER_FIELDS)[0])
 
 
 def export_search_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range's keyword search events: dt, user, url, query, query_type."""
-    return ss.export_search_events(sessions_in_range(spark, data_dir)[0])
+    return ss.export_search_events(sessions_in_range(spark, data_dir, fields=SEARCH_FIELDS)[0])
 
 
 def sessions_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,21 +189,22 @@ def sessions_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_sku_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU seen on purchase hits with its group and alias pair."""
-    return ss.order_sku_groups(read_web_sessions(spark, data_dir))
+    return ss.order_sku_groups(read_web_sessions(spark, data_dir, SKU_FIELDS))
 
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category text and separator split into name and slug paths."""
-    return ss.category_paths(read_web_sessions(spark, data_dir))
+    return ss.category_paths(read_web_sessions(spark, data_dir, CATEGORY_FIELDS))
 
 
 def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches and distinct searchers per day and exported query."""
-    return ss.search_term_counts(ss.export_search_events(read_web_sessions(spark, data_dir)))
+    return ss.search_term_counts(ss.export_search_events(
+        read_web_sessions(spark, data_dir, SEARCH_FIELDS)))
 
 
 def _job_events(spark: SparkSession, data_dir: str):
-    sessions, as_of_ms = sessions_in_range(spark, data_dir)
+    sessions, as_of_ms = sessions_in_range(spark, data_dir, fields=JOB_FIELDS)
     return ss.events_for_jobs(ss.exported_events(sessions), as_of_ms), as_of_ms
 
 

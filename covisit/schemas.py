@@ -79,3 +79,56 @@ PRICE = T.StructType([
     T.StructField("current", T.DoubleType()),
     T.StructField("previous", T.DoubleType()),
 ])
+
+# Nested web-analytics sessions as stored: one row per session and shard day.
+WEB_SESSIONS = T.StructType([
+    T.StructField("fullvisitorid", T.StringType()),
+    T.StructField("visitid", T.LongType()),
+    T.StructField("visitstarttime", T.LongType()),
+    T.StructField("dt", T.DateType()),
+    T.StructField("device", T.StructType([
+        T.StructField("browser", T.StringType()),
+        T.StructField("operatingSystem", T.StringType()),
+        T.StructField("deviceCategory", T.StringType()),
+    ])),
+    T.StructField("hits", T.ArrayType(T.StructType([
+        T.StructField("hitNumber", T.LongType()),
+        T.StructField("time", T.LongType()),
+        T.StructField("referer", T.StringType()),
+        T.StructField("page", T.StructType([T.StructField("pagePath", T.StringType())])),
+        T.StructField("ecommerceaction", T.StructType([
+            T.StructField("action_type", T.StringType()),
+        ])),
+        T.StructField("transaction", T.StructType([
+            T.StructField("transactionId", T.StringType()),
+        ])),
+        T.StructField("product", T.ArrayType(T.StructType([
+            T.StructField("productSKU", T.StringType()),
+            T.StructField("v2ProductName", T.StringType()),
+            T.StructField("v2productCategory", T.StringType()),
+            T.StructField("productBrand", T.StringType()),
+            T.StructField("productPrice", T.LongType()),
+            T.StructField("productQuantity", T.LongType()),
+        ]))),
+    ]))),
+])
+
+
+def prune(schema: T.DataType, paths: list[str]) -> T.DataType:
+    """The part of ``schema`` holding the dotted ``paths`` (array levels are
+    passed through), so a Parquet scan reads only those leaf columns."""
+    if isinstance(schema, T.ArrayType):
+        return T.ArrayType(prune(schema.elementType, paths), schema.containsNull)
+    if not isinstance(schema, T.StructType):
+        return schema
+    fields = []
+    for f in schema.fields:
+        wanted = [p for p in paths if p == f.name or p.startswith(f.name + ".")]
+        if not wanted:
+            continue
+        if f.name in wanted:
+            fields.append(f)
+        else:
+            rest = [p[len(f.name) + 1:] for p in wanted]
+            fields.append(T.StructField(f.name, prune(f.dataType, rest), f.nullable))
+    return T.StructType(fields)

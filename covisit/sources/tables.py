@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covisit.functions.events import MS_PER_DAY
-from covisit.schemas import RATINGS
+from covisit.schemas import RATINGS, WEB_SESSIONS, prune
 from covisit.session import prepare
 
 
@@ -51,8 +51,14 @@ def read_event_line_folders(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("dt").cast("date").alias("dt"), F.col("value").alias("line")))
 
 
-def read_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_sessions")
+def read_web_sessions(spark: SparkSession, data_dir: str,
+                      fields: list[str] | None = None) -> DataFrame:
+    """Nested sessions from ``<data_dir>/web_sessions.parquet``. ``fields``
+    (dotted paths such as ``hits.page.pagePath``) narrows the declared schema,
+    so the scan reads only those nested columns; by default all are read."""
+    prepare(spark)
+    schema = WEB_SESSIONS if fields is None else prune(WEB_SESSIONS, fields)
+    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/web_sessions.parquet")
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

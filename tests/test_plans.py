@@ -47,3 +47,10 @@ def test_raw_events_are_summed_before_the_user_filter(spark, sf001):
     plan = plan_text(neighbors.item_cosine_pairs(spark, sf001))
     assert "LeftSemi" not in plan
     assert "hashpartitioning(user#" in plan and ", item_key#" in plan
+
+
+def test_session_scans_read_only_needed_nested_fields(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = plan_text(export.search_term_counts(spark, sf001))
+    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "pagePath" in schema and "product" not in schema and "referer" not in schema
