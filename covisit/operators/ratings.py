@@ -6,12 +6,12 @@ generate pairs; this mirrors the exploratory variant of the neighbour job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.operators import scoring as sc
 from covisit.operators import similarity as sim
-from covisit.session import shared_dir
+from covisit.operators.ordering import dense_index
 
 MIN_ITEMS, MAX_ITEMS = 2, 200
 
@@ -88,30 +88,6 @@ def ratings_for_item(ratings: DataFrame, sku=None) -> DataFrame:
     return ratings.where(F.col("sku") == key).select("fv", "score")
 
 
-def dense_index(df: DataFrame, order: list[str], name: str = "idx") -> DataFrame:
-    """Zero-based position of each row in ``order`` (ascending, distinct keys),
-    without gathering the table into one task.
-
-    Rows are range-partitioned on the order keys; each partition numbers its
-    own rows, and a partition's offset is the row count of the partitions
-    before it (one small row per partition, broadcast back). The partitioned
-    rows are checkpointed, so the numbering and the partition sizes read the
-    very same partitions even if a stage is recomputed.
-    """
-    shared_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-              .checkpoint())
-    local = Window.partitionBy("_part").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).select("_part", "_offset")
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
-
-
 def item_index(ratings: DataFrame) -> DataFrame:
     """item_key, n_rows, idx: dense index by popularity ascending, then key."""
     counts = (ratings.where(F.col("sku").isNotNull())

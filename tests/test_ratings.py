@@ -4,6 +4,7 @@ import math
 import random
 
 from covisit.operators import ratings as rt
+from covisit.operators.ordering import dense_index
 from covisit.plans import ratings as plans
 
 
@@ -36,7 +37,7 @@ def test_dense_index_matches_sorting(spark):
     rows = [(f"k{rng.randrange(10_000)}", rng.randrange(50)) for _ in range(3000)]
     rows = list({k: (k, n) for k, n in rows}.values())
     df = spark.createDataFrame(rows, "item_key string, n_rows bigint").repartition(5)
-    got = {r.item_key: r.idx for r in rt.dense_index(df, ["n_rows", "item_key"]).collect()}
+    got = {r.item_key: r.idx for r in dense_index(df, ["n_rows", "item_key"]).collect()}
     want = {k: i for i, (k, n) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert got == want
 
