@@ -108,3 +108,20 @@ def test_export_can_carry_hit_time(spark, odd, scratch):
     written = spark.read.json(f"{scratch}/events").collect()
     times = sorted((r.event.local_timestamp, r.event.created_at) for r in written)
     assert times == [(1000 + 1000, 99), (1000 + 2000, 99)]
+
+
+def test_jobs_on_exported_lines_match_the_session_reports(spark, sf001, scratch):
+    from covisit.plans import export
+    from covisit.plans.neighbors import run_item_neighbors
+    from covisit.plans.sales import run_top_sellers
+    sessions, as_of_ms = export.sessions_in_range(spark, sf001)
+    run_export(spark, sessions, f"{scratch}/events", as_of_ms)
+    lines = spark.read.text(f"{scratch}/events").select(F.col("dt").cast("date"),
+                                                       F.col("value").alias("line"))
+    lists = run_item_neighbors(spark, lines, f"{scratch}/p1", f"{scratch}/nb", as_of=as_of_ms)
+    want = export.item_neighbors_from_sessions(spark, sf001)
+    assert {(r.item_key, tuple(r.similarity_items)) for r in lists.collect()} == \
+        {(r.item_key, tuple(r.similarity_items)) for r in want.collect()}
+    ranking = run_top_sellers(spark, lines, f"{scratch}/p2", f"{scratch}/top", as_of=as_of_ms)
+    assert [tuple(r) for r in ranking.collect()] == \
+        [tuple(r) for r in export.top_sellers_from_sessions(spark, sf001).collect()]
