@@ -73,3 +73,20 @@ def test_filed_days_from_folder_names(spark, scratch):
             f.write("{}\n")
     lines = read_event_line_folders(spark, scratch)
     assert filed_days(lines) == {dt.date(2026, 11, 2), dt.date(2026, 11, 5)}
+
+
+def test_schema_pruning_keeps_only_named_paths():
+    from pyspark.sql import types as T
+
+    from covisit.schemas import WEB_SESSIONS, prune
+    narrow = prune(WEB_SESSIONS, ["dt", "hits.page.pagePath", "hits.product.productSKU"])
+    assert [f.name for f in narrow.fields] == ["dt", "hits"]
+    hit = narrow["hits"].dataType.elementType
+    assert [f.name for f in hit.fields] == ["page", "product"]
+    assert hit["product"].dataType.elementType == T.StructType([T.StructField("productSKU", T.StringType())])
+
+
+def test_store_existence_probe(spark, scratch):
+    assert partials.path_exists(spark, os.path.join(scratch, "missing")) is False
+    assert partials.path_exists(spark, scratch) is True
+    assert partials.read_store(spark, os.path.join(scratch, "missing")) is None
