@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from covisit.session import new_run_dir
@@ -19,3 +21,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored. It
+    does so once the driver has collected their plans as garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
