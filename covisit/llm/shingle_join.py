@@ -18,47 +18,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covisit.llm.groups import connected_components, in_tiles, whole_tiles
-from covisit.llm.tables import read_table, stored
+from covisit.llm.groups import PART_ROWS, connected_components, in_tiles, whole_tiles
+from covisit.llm.tables import read_table, release_shuffles, stored
 from covisit.llm.text_arrays import MIX, mixed, shingle_sets, text_chunks
 
 # Weight of probing against merging when long lists are set apart.
 PROBE_WEIGHT = 0.01
+# Shingles in this many of so many sampled documents are frequent; at most so
+# many of them are told to all tasks.
+OFTEN, SAMPLE_DOCUMENTS, MOST_FREQUENT = 4, 10_000, 500_000
 
 
-def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(values: np.ndarray, offsets: np.ndarray, percent: int,
+               frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which any two different sets at ``percent`` similarity or more
     share one, and for each the number of its set.
 
     Sets fall into bands of size such that similar ones are in the same band or
-    the next. For each pair of bands that a set belongs to it is cut into
-    segments; the key of a segment stands for all shingles in it. A set with so
-    many empty segments that these might be all it shares adds the first
-    shingles in hash order, of which similar sets share one."""
+    the next. For each pair of bands that a set belongs to, its shingles without
+    the ``frequent`` ones (sorted) are cut into more segments than similar sets
+    can differ in. The key of a segment stands for all shingles in it; segments
+    with fewer than two have none. A set with so many of those that they might be
+    all it shares adds its first shingles in hash order, of which similar sets
+    share one. So frequent shingles change the work, never the result."""
     sizes = np.diff(offsets)
     ratio = 100 / percent * 1.0001
     band = np.floor(np.log(np.maximum(sizes, 1)) / math.log(ratio)).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    rare = np.ones(len(values), bool)
+    if frequent is not None and len(frequent):
+        rare = frequent[np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)] != values
     keys, owners = [], []
     for lower in (band, band - 1):
         largest = ratio ** (lower + 1.0)
         differ = np.floor((100 - percent) / (100 + percent) * largest * (1 + ratio) + 1e-6).astype(np.int64)
-        parts = differ + 2
+        parts = differ + 2 + differ // 12
         active = (sizes > 0) & (differ > 0) & (lower >= 0)
-        rows = np.flatnonzero(active)
-        if not len(rows):
-            continue
-        owner = np.repeat(np.arange(len(sizes)), np.where(active, sizes, 0))
-        flat = values[np.repeat(active, sizes)]
-        segment = ((flat >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
+        use = rare & active[owner]
+        flat, whose = values[use], owner[use]
+        segment = ((flat >> np.uint64(32)) * parts[whose].astype(np.uint64)) >> np.uint64(32)
         new = np.ones(len(flat), bool)
-        new[1:] = (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])
+        new[1:] = (segment[1:] != segment[:-1]) | (whose[1:] != whose[:-1])
         starts = np.flatnonzero(new)
-        whose = owner[starts]
-        tag = (segment[starts] << np.uint64(16)) + lower[whose].astype(np.uint64)
-        keys.append(mixed(np.add.reduceat(mixed(flat), starts) + tag * MIX))
-        owners.append(whose)
-        empty = parts - np.bincount(whose, minlength=len(sizes))
-        for row in np.flatnonzero(active & (empty >= parts - differ)):
+        filled = np.diff(np.append(starts, len(flat))) > 1
+        if len(starts):
+            sums = np.add.reduceat(mixed(flat), starts)[filled]
+            starts = starts[filled]
+            tag = (segment[starts] << np.uint64(16)) + lower[whose[starts]].astype(np.uint64)
+            keys.append(mixed(sums + tag * MIX))
+            owners.append(whose[starts])
+        without = parts - np.bincount(whose[starts], minlength=len(sizes))
+        for row in np.flatnonzero(active & (without >= parts - differ)):
             first = values[offsets[row]:offsets[row + 1]][:differ[row] + 1]
             keys.append(mixed(first + lower[row:row + 1].astype(np.uint64) * MIX + MIX))
             owners.append(np.full(len(first), row))
@@ -118,6 +128,20 @@ def _link_similar(percent: int):
     return link
 
 
+def _by_size(standing: DataFrame, percent: int) -> DataFrame:
+    """(standing, node, group): candidate groups, the large ones divided by size.
+
+    Similar sets are in the same band of sizes or the next, so a set of a large
+    group is compared in its own band and in the one below."""
+    large = stored(standing.groupBy(F.col("component").alias("large")).agg(F.count("*").alias("rows"))
+                   .where(F.col("rows") > PART_ROWS).select("large"), "large-candidates")
+    band = F.floor(F.log("n") / math.log(100 / percent * 1.0001))
+    return (standing.join(large, F.col("component") == F.col("large"), "left")
+            .withColumn("band", F.explode(F.when(F.col("large").isNull(), F.array(F.lit(0).cast("long")))
+                                          .otherwise(F.array(band, band - 1))))
+            .select("standing", "node", F.xxhash64("component", "band").alias("group")))
+
+
 def _first_of_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows (key, node) sorted by key: each node with the first of its key."""
     last_key, last_first = None, None
@@ -147,7 +171,7 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
     Shingles are compared by 64-bit hashes. Equal sets are compared once. Rows
     with equal ids are one document if their texts are equal too."""
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = source.dtypes[0][1]
+    id_type, spark = source.dtypes[0][1], documents.sparkSession
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of a task give their keys once
@@ -157,7 +181,7 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(values + MIX), dtype=np.uint64)])
             nodes = mixed(sums[offsets[1:]] - sums[offsets[:-1]] + sizes.astype(np.uint64)).view(np.int64)
             fresh = np.array([not (n in seen or seen.add(n)) for n in nodes.tolist()], bool)
-            keys, owners = signatures(values, offsets, percent)
+            keys, owners = signatures(values, offsets, percent, frequent.value)
             keep = fresh[owners]
             keys, owners = keys[keep], owners[keep]
             order = np.argsort(owners, kind="stable")
@@ -166,6 +190,11 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("id"), pa.array(sizes), pa.array(nodes), lists], ["id", "n_shingles", "node", "keys"])
 
+    def single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, "text"):
+            values, _ = shingle_sets(chunk.column("text"), shingle_words)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], ["shingle"])
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             values, offsets = shingle_sets(chunk.column("text"), shingle_words)
@@ -174,20 +203,30 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
                 [chunk.column("group"), chunk.column("node"), pa.array(shingles, pa.binary())],
                 ["group", "id", "shingles"])
 
+    # Shingles of passages that very many documents share, from a sample. They
+    # would only bring unrelated documents together as candidates.
+    share = SAMPLE_DOCUMENTS / max(1, source.count())
+    sample = source.where(F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53) < share)
+    often = (sample.mapInArrow(single, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= OFTEN).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle"))
+    frequent = spark.sparkContext.broadcast(np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)))
+
     read_docs = stored(source.mapInArrow(
         read, f"id {id_type}, n_shingles long, node long, keys array<long>"), "shingle-keys")
     shared = (read_docs.select(F.explode("keys").alias("key"), "node").repartition("key")
               .sortWithinPartitions("key", "node").mapInArrow(_first_of_key, "a long, b long"))
     candidates = stored(connected_components(shared).withColumnRenamed("id", "candidate"), "shingle-candidates")
+    release_shuffles(spark)
     # One document stands for all with the same set.
-    standing = (read_docs.select("id", "node").join(candidates, F.col("node") == F.col("candidate"))
-                .groupBy("node", "component").agg(F.min("id").alias("standing"))
-                .select("standing", "node", F.col("component").alias("group")))
-    standing = stored(standing, "shingle-candidates")
+    standing = stored(read_docs.select("id", "node", "n_shingles").join(candidates, F.col("node") == F.col("candidate"))
+                      .groupBy("node", "component").agg(F.min("id").alias("standing"), F.first("n_shingles").alias("n")),
+                      "shingle-candidates")
+    standing = _by_size(standing, percent)
     wide = (source.join(standing, F.col("id") == F.col("standing")).select("group", "node", "text")
             .mapInArrow(sets, "group long, id long, shingles binary"))
     links = in_tiles(wide, standing.select("group", F.col("node").alias("id"))).mapInArrow(
         _link_similar(percent), "a long, b long")
+    # The links are stored first, so the texts are joined and compared once.
     linked = connected_components(links).withColumnRenamed("id", "linked")
     placed = read_docs.select("id", "n_shingles", "node").join(linked, F.col("node") == F.col("linked"), "left")
     placed = stored(placed.select("id", "n_shingles", F.coalesce("component", "node").alias("set")), "shingle-groups")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose results are stored. It
-    does so once the driver has collected their plans as garbage."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    does so once the driver has collected their plans as garbage, which takes two
+    turns: the first one frees what Python still names."""
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
