@@ -2,9 +2,9 @@
 
 A line is valid JSON only if it is exactly one object, optionally surrounded by
 white space. Spark's JSON reader stops after the first value, so the line is
-parsed inside brackets as an array of events: text after the object, a second
-object, a bare ``null`` or a blank line then fail or give an array whose size
-is not one.
+parsed inside brackets as an array of events that ends with a mark holding the
+line's length: text after the object, a closing bracket, a second object, a bare
+``null`` or a blank line then fail or give an array without the mark in place.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from covisit.schemas import EVENT_LINE_ARRAY
 
 MS_PER_DAY = 86_400_000
+# Years 1 to 9999. A clock beyond them (nanoseconds, say) tells no event time.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 # The tracker whose events the jobs use, and the two event types they score.
 TRACKER = "fish"
@@ -42,8 +44,14 @@ def variant_long_sql(x: str) -> str:
 
 def parse_event_column(line: Column) -> Column:
     """Array of parsed events for a line (size one for a valid object)."""
-    wrapped = F.concat(F.lit("["), line, F.lit("]"))
-    return F.from_json(wrapped, EVENT_LINE_ARRAY, {"allowSingleQuotes": "false"})
+    mark = F.concat(F.lit("end of "), F.length(line).cast("string"))
+    wrapped = F.concat(F.lit("["), line, F.lit(', {"event": {"type": "'), mark, F.lit('"}}]'))
+    parsed = F.from_json(wrapped, EVENT_LINE_ARRAY, {"allowSingleQuotes": "false"})
+    # The array of one lets the parsed value be named, so the line is parsed once.
+    whole = F.transform(F.array(parsed), lambda events: F.when(
+        (F.size(events) == 2) & (F.try_element_at(events, F.lit(2))["event"]["type"] == mark),
+        F.slice(events, 1, 1)))
+    return F.element_at(whole, 1)
 
 
 def typed_columns(parsed: str = "_parsed") -> list[Column]:
@@ -75,7 +83,7 @@ def rejection_reason() -> Column:
         .when(~F.coalesce(F.col("tracker") == F.lit(TRACKER), F.lit(False)), F.lit("wrong_tracker"))
         .when(F.col("user").isNull() | (F.col("user") == F.lit("")), F.lit("no_user"))
         .when(~F.col("ts_present"), F.lit("no_timestamp"))
-        .when(F.col("local_ms").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("local_ms").isNull() | ~F.col("local_ms").between(FIRST_MS, LAST_MS), F.lit("bad_timestamp"))
     )
 
 
@@ -110,8 +118,9 @@ def interaction_items() -> Column:
 
 def utc_day(ms: Column) -> Column:
     """UTC calendar day of an epoch-millisecond instant, whatever the session
-    time zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(float(MS_PER_DAY))).cast("int"))
+    time zone; NULL outside years 1 to 9999."""
+    known = F.when(ms.between(FIRST_MS, LAST_MS), ms)
+    return F.date_from_unix_date(F.floor(known / F.lit(float(MS_PER_DAY))).cast("int"))
 
 
 def age_days(local_ms: Column, as_of_ms: int) -> Column:

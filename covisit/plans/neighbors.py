@@ -124,7 +124,7 @@ def event_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     a quarantine folder by day and read back."""
     out = f"{S.new_run_dir(spark, 'quarantine')}/lines"
     run_quarantine(spark, read_event_lines(spark, data_dir), out)
-    return spark.read.parquet(out).select(F.col("dt").cast("date"), "line", "reason")
+    return spark.read.schema("line string, reason string, dt date").parquet(out).select("dt", "line", "reason")
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,12 @@ def test_pairs_use_binary_string_order(spark):
     assert [(r.item_a, r.item_b) for r in sim.cosine_pairs(df).collect()] == [("10", "9")]
 
 
-def test_gamma_values():
-    assert math.isclose(math.sqrt(10 * math.log(4) / 0.11), 11.226164, rel_tol=1e-6)
+def test_gamma_column(spark):
+    rows = spark.createDataFrame([(4,), (0,)], "n long").select("n", sim.gamma_column(F.col("n"), 0.11).alias("g"),
+                                                                sim.gamma_column(F.col("n"), 0.0).alias("exact"))
+    got = {r.n: r for r in rows.collect()}
+    assert math.isclose(got[4].g, 11.226164, rel_tol=1e-6) and got[4].exact == math.inf
+    assert got[0].g is None
 
 
 def test_sampling_stats_and_exact_threshold(spark):
