@@ -196,6 +196,15 @@ def _sort_strings(length: int):
             count = np.diff(offsets) - length + 1
             row = np.repeat(np.arange(len(count)), count)
             within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            # A string whose hash stands alone here has no equal; only others are sorted.
+            values = piece_hashes(hash_tables(data, length), length)[offsets[row] + within]
+            order = np.argsort(values, kind="stable")
+            same = values[order[1:]] == values[order[:-1]]
+            paired = np.zeros(len(row), bool)
+            paired[order[1:][same]] = paired[order[:-1][same]] = True
+            row, within = row[paired], within[paired]
+            if not len(row):
+                continue
             group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[row]
             ids, equal = suffix_order(data, offsets[row] + within, group, length)
             doc, first = doc[row][ids], first[row][ids] + within[ids]
