@@ -37,10 +37,11 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int,
     Sets fall into bands of size such that similar ones are in the same band or
     the next. For each pair of bands that a set belongs to, its shingles without
     the ``frequent`` ones (sorted) are cut into more segments than similar sets
-    can differ in. The key of a segment stands for all shingles in it; segments
-    with fewer than two have none. A set with so many of those that they might be
-    all it shares adds its first shingles in hash order, of which similar sets
-    share one. So frequent shingles change the work, never the result."""
+    can differ in. The key of a segment stands for all shingles in it. Segments
+    with a single one have none, unless the others are so few that similar sets
+    might share none of them. A set that has too few even so adds its first
+    shingles in hash order, of which similar sets share one. So frequent shingles
+    change the work, never the result."""
     sizes = np.diff(offsets)
     ratio = 100 / percent * 1.0001
     band = np.floor(np.log(np.maximum(sizes, 1)) / math.log(ratio)).astype(np.int64)
@@ -60,7 +61,9 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int,
         new = np.ones(len(flat), bool)
         new[1:] = (segment[1:] != segment[:-1]) | (whose[1:] != whose[:-1])
         starts = np.flatnonzero(new)
-        filled = np.diff(np.append(starts, len(flat))) > 1
+        count = np.diff(np.append(starts, len(flat)))
+        several = np.bincount(whose[starts[count > 1]], minlength=len(sizes))
+        filled = (count > 1) | (several <= differ)[whose[starts]]
         if len(starts):
             sums = np.add.reduceat(mixed(flat), starts)[filled]
             starts = starts[filled]
@@ -77,6 +80,12 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int,
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _set_numbers(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each set of shingles; equal sets have the same."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(values + MIX), dtype=np.uint64)])
+    return mixed(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
+
+
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one of its group, where links at ``percent``
     similarity or more make the groups. Links within a group that is already
@@ -174,21 +183,22 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
     id_type, spark = source.dtypes[0][1], documents.sparkSession
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, "text"):
+            values, offsets = shingle_sets(chunk.column("text"), shingle_words)
+            yield pa.RecordBatch.from_arrays(
+                [chunk.column("id"), pa.array(np.diff(offsets)), pa.array(_set_numbers(values, offsets))],
+                ["id", "n_shingles", "node"])
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of a task give their keys once
         for chunk in text_chunks(batches, "text"):
             values, offsets = shingle_sets(chunk.column("text"), shingle_words)
-            sizes = np.diff(offsets)
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(values + MIX), dtype=np.uint64)])
-            nodes = mixed(sums[offsets[1:]] - sums[offsets[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+            nodes = _set_numbers(values, offsets)
             fresh = np.array([not (n in seen or seen.add(n)) for n in nodes.tolist()], bool)
             keys, owners = signatures(values, offsets, percent, frequent.value)
             keep = fresh[owners]
-            keys, owners = keys[keep], owners[keep]
-            order = np.argsort(owners, kind="stable")
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [chunk.column("id"), pa.array(sizes), pa.array(nodes), lists], ["id", "n_shingles", "node", "keys"])
+                [pa.array(keys[keep].view(np.int64)), pa.array(nodes[owners[keep]])], ["key", "node"])
 
     def single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
@@ -211,9 +221,9 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
              .where(F.col("n") >= OFTEN).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle"))
     frequent = spark.sparkContext.broadcast(np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)))
 
-    read_docs = stored(source.mapInArrow(
-        read, f"id {id_type}, n_shingles long, node long, keys array<long>"), "shingle-keys")
-    shared = (read_docs.select(F.explode("keys").alias("key"), "node").repartition("key")
+    read_docs = stored(source.mapInArrow(read, f"id {id_type}, n_shingles long, node long"), "shingle-sets")
+    # Keys take more room than the texts, so they are shuffled but not stored.
+    shared = (source.mapInArrow(keyed, "key long, node long").repartition("key")
               .sortWithinPartitions("key", "node").mapInArrow(_first_of_key, "a long, b long"))
     candidates = stored(connected_components(shared).withColumnRenamed("id", "candidate"), "shingle-candidates")
     release_shuffles(spark)
