@@ -42,6 +42,11 @@ def variant_long_sql(x: str) -> str:
     )
 
 
+def variant_string_sql(x: str) -> str:
+    """SQL text giving the text of a VARIANT that is a JSON string, else NULL."""
+    return f"CASE WHEN schema_of_variant({x}) = 'STRING' THEN variant_get({x}, '$', 'string') END"
+
+
 def parse_event_column(line: Column) -> Column:
     """Array of parsed events for a line (size one for a valid object)."""
     mark = F.concat(F.lit("end of "), F.length(line).cast("string"))
@@ -61,15 +66,15 @@ def typed_columns(parsed: str = "_parsed") -> list[Column]:
         F.expr(f"coalesce(size({parsed}) = 1 AND try_element_at({parsed}, 1) IS NOT NULL, false)")
         .alias("json_ok"),
         F.expr(f"{ev}.source.tracker").alias("tracker"),
-        F.expr(f"CASE WHEN schema_of_variant({ev}.identifiers.djUCID.value) = 'STRING' "
-               f"THEN variant_get({ev}.identifiers.djUCID.value, '$', 'string') END").alias("user"),
+        F.expr(variant_string_sql(f"{ev}.identifiers.djUCID.value")).alias("user"),
         F.expr(f"{ev}.type").alias("event_type"),
         F.expr(f"{ev}.local_timestamp IS NOT NULL AND NOT is_variant_null({ev}.local_timestamp)")
         .alias("ts_present"),
         F.expr(variant_long_sql(f"{ev}.local_timestamp")).alias("local_ms"),
         F.expr(f"{ev}.details.order_id").alias("order_id"),
-        F.expr(f"{ev}.details.product.group_id").alias("view_item"),
-        F.expr(f"{ev}.details.products").alias("products"),
+        F.expr(variant_string_sql(f"{ev}.details.product.group_id")).alias("view_item"),
+        F.expr(f"transform({ev}.details.products, p -> named_struct("
+               f"'group_id', try_variant_get(p, '$.group_id', 'string')))").alias("products"),
         F.expr(f"transform({ev}.details.quantities, q -> {variant_long_sql('q')})")
         .alias("quantities"),
         F.expr(f"{ev}.details.query").alias("query"),

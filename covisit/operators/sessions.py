@@ -52,6 +52,15 @@ def action(h: str = "h") -> Column:
     return F.col(f"{h}.ecommerceaction.action_type")
 
 
+def is_view() -> Column:
+    """Whether a hit is a product view; several products in one fail the job. As
+    a filter, the check runs whichever columns are read."""
+    return F.expr(
+        f"CASE WHEN NOT coalesce(h.ecommerceaction.action_type = '{VIEW_ACTION}', false) THEN false "
+        f"WHEN size(h.product) > 1 THEN raise_error(concat("
+        f"'a product view hit lists ', size(h.product), ' products')) ELSE true END")
+
+
 def view_product(h: str = "h") -> Column:
     """The single product of a view hit; NULL for none; several fail the job."""
     return F.expr(
@@ -68,7 +77,7 @@ def session_hits(sessions: DataFrame) -> DataFrame:
 
 
 def product_view_hits(sessions: DataFrame) -> DataFrame:
-    views = unnest_hits(sessions).where(action() == F.lit(VIEW_ACTION))
+    views = unnest_hits(sessions).where(is_view())
     return views.select("dt", "fullvisitorid", "visitid", F.col("h.hitNumber").alias("hit_number"),
                         view_product().getField("productSKU").alias("sku"))
 
@@ -98,7 +107,7 @@ def export_view_events(sessions: DataFrame) -> DataFrame:
     """One productview event per view hit: dt, user, url, referrer, group_id
     (raw SKU), title, brand, price, categories, first_page."""
     hits = unnest_hits(with_session_facts(sessions), "first_page")
-    return (hits.where(action() == F.lit(VIEW_ACTION))
+    return (hits.where(is_view())
             .select("dt", F.col("fullvisitorid").alias("user"), *_view_columns(), "first_page"))
 
 

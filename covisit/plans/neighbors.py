@@ -16,6 +16,7 @@ from covisit import session as S
 from covisit.operators import events as ev
 from covisit.operators import scoring as sc
 from covisit.operators import similarity as sim
+from covisit.operators.activity import activity_cells, sessions_of_cells
 from covisit.plans import refresh as rf
 from covisit.schemas import DAILY_USER_MATRIX, NEIGHBOR_LISTS, USER_MATRIX
 from covisit.sources import sinks
@@ -189,7 +190,10 @@ def merged_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.keep_active_users(merged_matrix(spark, data_dir), MIN_ITEMS, MAX_ITEMS)
+    """The merged matrix of users with 2 to 20 items. Reports use it several
+    times, so the sums are checkpointed and the lines parsed once."""
+    S.shared_dir(spark)
+    return sc.keep_active_users(merged_matrix(spark, data_dir).checkpoint(), MIN_ITEMS, MAX_ITEMS)
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,11 +295,12 @@ def populated_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's valid events split into sessions at 30-minute gaps."""
-    from covisit.operators.activity import activity_sessions
     valid = ev.valid_events(_typed(spark, data_dir))
     item = F.when(F.col("event_type") == F.lit("productview"), F.col("view_item"))
-    return activity_sessions(valid.select("user", F.col("local_ms").alias("ts_ms"),
-                                          item.alias("item")))
+    cells = activity_cells(valid.select("user", F.col("local_ms").alias("ts_ms"), item.alias("item")))
+    # Sessions read the cells three times; the checkpoint keeps it to one parse.
+    S.shared_dir(spark)
+    return sessions_of_cells(cells.checkpoint())
 
 
 def item_view_conversion(spark: SparkSession, data_dir: str, as_of=None,

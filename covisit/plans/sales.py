@@ -136,8 +136,8 @@ def day_range_lines(spark: SparkSession, data_dir: str, as_of=None, days_init: i
     days = spark.createDataFrame([(lo + dt.timedelta(days=i),) for i in range((hi - lo).days + 1)],
                                  "dt date")
     counts = in_range(lines, lo, hi).groupBy("dt").agg(F.count(F.lit(1)).alias("lines"))
-    checked = F.when(F.col("lines").isNull(),
-                     F.raise_error(F.concat(F.lit("no input for day "), F.col("dt").cast("string"))))
-    return (days.join(counts, "dt", "left")
-            .select("dt", F.coalesce(checked.cast("bigint"), F.col("lines")).alias("lines"),
-                    day_label(F.col("dt")).alias("label")))
+    # A filter runs whichever columns are read.
+    checked = F.when(F.col("lines").isNull(), F.raise_error(
+        F.concat(F.lit("no input for day "), F.col("dt").cast("string"))).cast("boolean")).otherwise(True)
+    return (days.join(counts, "dt", "left").where(checked)
+            .select("dt", "lines", day_label(F.col("dt")).alias("label")))

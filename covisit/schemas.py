@@ -7,8 +7,9 @@ from pyspark.sql import types as T
 
 # The fields of one tracker event that any job reads. Values whose JSON type
 # matters (the event time and the order quantities, which may be numbers or
-# numeric strings, and the visitor id, which must be a string) are read as
-# VARIANT so that the JSON type can be checked.
+# numeric strings, and the visitor id and the viewed group, which must be strings)
+# are read as VARIANT so that the JSON type can be checked. So are an order's
+# products, of which one that is no object must not void the others.
 EVENT_FIELDS = T.StructType([
     T.StructField("event", T.StructType([
         T.StructField("type", T.StringType()),
@@ -25,11 +26,9 @@ EVENT_FIELDS = T.StructType([
             T.StructField("order_id", T.StringType()),
             T.StructField("query", T.StringType()),
             T.StructField("product", T.StructType([
-                T.StructField("group_id", T.StringType()),
+                T.StructField("group_id", T.VariantType()),
             ])),
-            T.StructField("products", T.ArrayType(T.StructType([
-                T.StructField("group_id", T.StringType()),
-            ]))),
+            T.StructField("products", T.ArrayType(T.VariantType())),
             T.StructField("quantities", T.ArrayType(T.VariantType())),
         ])),
     ])),

@@ -104,6 +104,16 @@ def test_broken_product_prefix_and_all_or_nothing(spark):
     assert ev.order_line_quantities(ev.sales_orders(t)).count() == 0
 
 
+def test_odd_product_ends_the_order_and_odd_view_group_counts_as_none(spark):
+    t = typed(spark, [line(etype="orderconfirmation", order_id="o", products=["A"]).replace(
+                          '[{"group_id": "A"}]', '[{"group_id": "A"}, "x", {"group_id": "B"}]'),
+                      line(item=12), line(item={"a": 1}), line(item="V")])
+    valid = ev.valid_events(t)
+    assert valid.count() == 4
+    assert [r.item_key for r in ev.order_interactions(valid).collect()] == ["A"]
+    assert [r.item_key for r in ev.view_interactions(valid).collect()] == ["V"]
+
+
 def test_zip_cuts_to_shorter_list(spark):
     t = typed(spark, [line(etype="orderconfirmation", products=["A", "B"], quantities=[3]),
                       line(etype="orderconfirmation", products=["C"])])

@@ -43,9 +43,16 @@ def test_each_line_is_parsed_once(spark, sf001, query):
     assert plan.count("from_json(") == 1
 
 
-def test_raw_events_are_summed_before_the_user_filter(spark, sf001):
-    plan = plan_text(neighbors.item_cosine_pairs(spark, sf001))
-    assert "LeftSemi" not in plan
+@pytest.mark.parametrize("query", [neighbors.item_cosine_pairs, neighbors.similarity_error,
+                                   neighbors.sampling_pair_savings, neighbors.visitor_event_sessions],
+                         ids=lambda q: q.__name__)
+def test_results_used_several_times_do_not_parse_again(spark, sf001, query):
+    plan = plan_text(query(spark, sf001))
+    assert "from_json(" not in plan and "Scan ExistingRDD" in plan
+
+
+def test_scores_are_summed_by_user_and_item(spark, sf001):
+    plan = plan_text(neighbors.merged_user_scores(spark, sf001))
     assert "hashpartitioning(user#" in plan and ", item_key#" in plan
 
 
