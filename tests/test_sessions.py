@@ -60,6 +60,8 @@ def test_view_hit_with_two_products_fails(spark, odd):
     s = sessions_df(spark, odd, [("v", [hit(1, "2", products=[product("A-1"), product("B-2")])])])
     with pytest.raises(PySparkException):
         ss.export_view_events(s).collect()
+    with pytest.raises(PySparkException):  # also if no column is read
+        ss.product_view_hits(s).count()
 
 
 def test_price_and_categories(spark, odd):

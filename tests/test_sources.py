@@ -5,10 +5,12 @@ import datetime as dt
 import gzip
 import os
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from covisit.operators import ratings as rt
-from covisit.plans import neighbors
+from covisit.plans import neighbors, sales
 from covisit.sources import partials, sinks
 from covisit.sources.tables import (day_range, in_range, read_event_line_folders, read_event_lines,
                                     read_ratings_csv, to_epoch_ms)
@@ -75,6 +77,13 @@ def test_filed_days_from_folder_names(spark, scratch):
     assert filed_days(lines) == {dt.date(2026, 11, 2), dt.date(2026, 11, 5)}
 
 
+def test_missing_day_fails_the_line_count(spark, scratch):
+    rows = [(dt.date(2026, 11, d), "{}") for d in (24, 25, 27, 28, 30)]
+    spark.createDataFrame(rows, "dt date, line string").write.parquet(os.path.join(scratch, "event_lines.parquet"))
+    with pytest.raises(PySparkException, match="no input for day 2026-11-26"):
+        sales.day_range_lines(spark, scratch).count()
+
+
 def test_schema_pruning_keeps_only_named_paths():
     from pyspark.sql import types as T
 
