@@ -93,26 +93,28 @@ def token_index(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", te
 
 def changed_leaves(text: str, chars: SegmentTree, edits: list[dict]) -> dict[int, str]:
     """New texts of the leaves that the edits touch; ``chars`` is left as it was.
-    Of edits that overlap, the later one begins where the earlier one ends."""
+    Of edits that overlap, the later one begins where the earlier one ends. Edits
+    that have a leaf in common change their leaves together."""
     changed: dict[int, str] = {}
-    done = 0
-    clear = []
+    done = 0  # place in the text up to which all is in its leaf
+    first = last = stop = -1  # leaves of the edits so far, and where the last one ends
     for edit in sorted(edits, key=lambda e: (e["start"], e["end"], e["text"] or "")):
         start = min(max(edit["start"], done), len(text))
-        done = max(start, min(edit["end"], len(text)))
-        clear.append((start, done, edit["text"] or ""))
-    for start, end, new in reversed(clear):
-        first, before = chars.find(start)
-        if start == before and first:  # white space that parted two leaves may go
-            first, before = chars.find(start - 1)
-        last, last_before = chars.find(end)
-
-        def now(leaf: int, begin: int) -> str:
-            return changed.get(leaf, text[begin:begin + int(chars.nodes[chars.first_leaf + leaf])])
-
-        joined = now(first, before)[:start - before] + new + now(last, last_before)[end - last_before:]
+        end = max(start, min(edit["end"], len(text)))
+        leaf, begin = chars.find(start)
+        if start == begin and leaf:  # white space that parted two leaves may go
+            leaf, begin = chars.find(start - 1)
+        if leaf > last:
+            if last >= 0:
+                changed[first] += text[done:stop]
+            first, done = leaf, begin
+            changed[first] = ""
+        changed[first] += text[done:start] + (edit["text"] or "")
+        last, begin = chars.find(end)
+        done, stop = end, begin + int(chars.nodes[chars.first_leaf + last])
         changed.update(dict.fromkeys(range(first + 1, last + 1), ""))
-        changed[first] = joined
+    if last >= 0:
+        changed[first] += text[done:stop]
     return changed
 
 

@@ -15,7 +15,7 @@ from covisit.llm.packing import pack_documents
 from covisit.llm.privacy import KINDS, find_personal_data, redact_documents
 from covisit.llm.repeated_text import remove_repeated_text
 from covisit.llm.shingle_join import group_similar_documents
-from covisit.llm.token_counts import count_edited, token_index
+from covisit.llm.token_counts import SegmentTree, changed_leaves, count_edited, leaves, token_index
 from covisit.llm.tokens import tokenizer_path
 
 # The column "size" has the name of one that operators use inside.
@@ -113,6 +113,17 @@ def test_edited_counts_equal_new_ones(spark, documents, rows):
         assert count[i] == tuple(len(tokenizer.encode(t, add_special_tokens=False).ids) for t in (text, after))
 
 
+def test_edits_that_meet_between_leaves_both_count():
+    text = " ".join(f"word{i}" for i in range(400))
+    pieces = leaves(text)
+    edge = len(pieces[0])
+    edits = [{"start": edge - 8, "end": edge, "text": " early"}, {"start": edge, "end": edge + 3, "text": " later words"},
+             {"start": edge + 20, "end": edge + 21, "text": "!"}]
+    changed = changed_leaves(text, SegmentTree.of(list(map(len, pieces))), edits)
+    assert "".join(changed.get(i, piece) for i, piece in enumerate(pieces)) == (
+        text[:edge - 8] + " early later words" + text[edge + 3:edge + 20] + "!" + text[edge + 21:])
+
+
 def test_mix_meets_its_targets(documents, rows):
     sized = sized_documents(documents).persist()
     plan = {r.of_source: r for r in mixing_plan(sized).collect()}
