@@ -3,8 +3,8 @@
 Patterns find e-mail and IP addresses, card and phone numbers. Around them, the
 corpus tells which terms reveal a protected value: if nearly all texts with a
 term hold one value beside it, the term discloses that value about as well as
-the value itself. The measure is pointwise mutual information against the
-value's information content. Everything here is DataFrame operations.
+the value itself, wherever it stands. The measure is pointwise mutual information
+against the value's information content. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ PATTERNS = {
 # Texts without these have no match.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
 TERM = r"\p{L}{3,}+"
-# Code points on each side of a value in which terms are looked at.
+# Code points on each side of a value in which terms that may disclose it are
+# looked for.
 CONTEXT = 60
 
 
@@ -43,7 +44,7 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """Each match of a pattern with its place in code points and the text up to
     the match before and after it: array of (start, end, value, before, after)."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -79,19 +80,19 @@ def find_values(text: Column) -> Column:
     return F.array_sort(F.flatten(found))
 
 
-def _terms(side: Column, offset: Column, at_start: bool) -> Column:
-    """Words of the text beside a value with their places. A word that the edge
-    of the context cuts is left out."""
-    edge = F.length(side) == CONTEXT
-    found = F.transform(_matches(side, TERM), lambda m: F.struct(
-        F.lower(m["value"]).alias("term"), (m["start"] + offset).alias("start"), (m["end"] + offset).alias("end"),
-        (edge & ((m["start"] == 0) if at_start else (m["end"] == CONTEXT))).alias("cut")))
-    return F.filter(found, lambda m: ~m["cut"])
+def _terms(text: Column) -> Column:
+    """The different terms of a text, in small letters."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def _whole_words(side: Column, cut: str) -> Column:
+    """The text beside a value without the word that the edge of the context cuts."""
+    return F.when(F.length(side) == CONTEXT, F.regexp_replace(side, cut, "")).otherwise(side)
 
 
 def disclosing_terms(found: DataFrame, documents: DataFrame, text_col: str, threshold: float,
                      min_contexts: int) -> DataFrame:
-    """(row_key, terms): spans of terms beside a value that they disclose.
+    """(term): terms, in small letters, that disclose a value beside them.
 
     A term discloses a value if PMI(term, value) >= threshold * IC(value), by
     counts of documents. At least ``min_contexts`` different surroundings must
@@ -100,10 +101,8 @@ def disclosing_terms(found: DataFrame, documents: DataFrame, text_col: str, thre
     mentions = (found.where("size(found) > 0").select("row_key", F.explode("found").alias("m"))
                 .select("row_key", F.concat_ws(":", value["kind"], F.lower(value["value"])).alias("entity"),
                         F.xxhash64(value["before"], value["after"]).alias("context"),
-                        F.explode(F.concat(
-                            _terms(value["before"], value["start"] - F.length(value["before"]), True),
-                            _terms(value["after"], value["end"], False))).alias("t"))
-                .select("row_key", "entity", "context", "t.term", "t.start", "t.end"))
+                        F.explode(_terms(F.concat_ws(" ", _whole_words(value["before"], r"^\p{L}+"),
+                                                     _whole_words(value["after"], r"\p{L}+\z")))).alias("term")))
     mentions = stored(mentions, "terms-beside-values")
     # One row for each document and pair first, so that a very frequent value
     # is summed up before it is brought together.
@@ -112,33 +111,49 @@ def disclosing_terms(found: DataFrame, documents: DataFrame, text_col: str, thre
                 .where(F.col("contexts") >= min_contexts))
     together = stored(together, "terms-with-values")
     if together.isEmpty():
-        return mentions.sparkSession.createDataFrame([], "term_key long, terms array<struct<start:int,end:int>>")
+        return mentions.sparkSession.createDataFrame([], "term string")
     per_value = (found.where("size(found) > 0").select("row_key", F.explode("found").alias("m"))
                  .select(F.concat_ws(":", value["kind"], F.lower(value["value"])).alias("entity"), "row_key")
                  .groupBy("entity").agg(F.count_distinct("row_key").alias("n_value")))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(TERM), F.lit(0)))
-    per_term = (documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")))
+    per_term = (documents.select(F.explode(_terms(F.col(text_col))).alias("term"))
+                .groupBy("term").agg(F.count("*").alias("n_term")))
     total = float(max(2, found.count()))
     information = F.log(total / F.col("n_value"))
     mutual = F.log(total * F.least("n_both", "n_term", "n_value") / (F.col("n_term") * F.col("n_value")))
-    disclosed = (together.join(per_value, "entity").join(per_term, "term")
-                 .where((information > 0) & (mutual >= threshold * information)).select("entity", "term"))
-    return (mentions.join(disclosed, ["entity", "term"]).groupBy(F.col("row_key").alias("term_key"))
-            .agg(F.collect_set(F.struct("start", "end")).alias("terms")))
+    return stored(together.join(per_value, "entity").join(per_term, "term")
+                  .where((information > 0) & (mutual >= threshold * information)).select("term").distinct(),
+                  "disclosing-terms")
+
+
+def places_of_terms(terms: DataFrame, documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(term_key, terms): spans of all places where one of the terms stands, for
+    each text that has any."""
+    texts = documents.select(row_key(id_col, text_col).alias("term_key"), F.col(text_col).alias("text"))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
+    # The words as each text writes them, so that a pattern of them finds their places.
+    written = stored(texts.select("term_key", F.explode(words).alias("word"))
+                     .join(terms, F.lower("word") == F.col("term"))
+                     .groupBy("term_key").agg(F.collect_set("word").alias("words")), "terms-in-texts")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    return (texts.join(written, "term_key").dropDuplicates(["term_key"])
+            .select("term_key", F.transform(_matches(F.col("text"), pattern), lambda m: F.struct(
+                m["start"].alias("start"), m["end"].alias("end"))).alias("terms")))
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        threshold: float = 0.9, min_contexts: int = 3) -> DataFrame:
     """(row_key, id, spans) per document: spans is an array of (start, kind, end,
     value) in code points, end exclusive, by start and kind; kinds are numbers
-    of :data:`KINDS`.
+    of :data:`KINDS`. A term that discloses a value counts wherever it stands, also
+    in texts without the value.
 
     A null text is empty and has none. ``row_key`` depends on id and text, so
     rows that are equal in both have equal keys and spans."""
     key = row_key(id_col, text_col)
     found = stored(documents.select(key.alias("row_key"), F.col(id_col).alias("id"), find_values(
         F.coalesce(F.col(text_col), F.lit(""))).alias("found")), "personal-data")
-    terms = disclosing_terms(found, documents, text_col, threshold, min_contexts)
+    terms = places_of_terms(disclosing_terms(found, documents, text_col, threshold, min_contexts),
+                            documents, id_col, text_col)
     values = F.transform("found", lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"),
                                                      m["end"].alias("end")))
     added = F.transform(F.coalesce("terms", F.array()), lambda t: F.struct(

@@ -152,6 +152,17 @@ def test_personal_data_and_terms(spark):
     assert clean[0] == "Write to <email>, or c@<email> now" and clean[4] is None and "zebulon" not in clean[8]
 
 
+def test_disclosing_terms_go_wherever_they_stand(spark):
+    # Invented names and addresses.
+    far = "plain words without meaning " * 5
+    texts = [f"ZEBULON's page. {far} {w} zebulon has boss@corp.example {w}" for w in ("one", "two", "three", "four")]
+    texts += ["Ask Zebulon, not zebulons. é Zebulon"] + [f"other text {i}" for i in range(200)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact_documents(made).collect()}
+    assert clean[4] == "Ask <term>, not zebulons. é <term>" and clean[5] == "other text 0"
+    assert all(clean[i].startswith("<term>'s page.") and "zebulon" not in clean[i] for i in range(4))
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     stems = {"north": ["ska", "jor", "vik", "und"], "south": ["ello", "ami", "ora", "ezzi"]}
