@@ -4,8 +4,9 @@ The pages of a host are merged into a site style tree: elements with the same
 tags and classes from the root down are one node. A node matters as far as its
 presentation (the kinds of its children) and its content differ from page to
 page, measured by their entropy; branches that look and read the same everywhere
-are furniture. Elements whose tag or class says that they are menus, adverts,
-comments and the like are left out as well.
+are furniture. Menus and footers by tag are left out as well, and so are elements
+whose class says that they are adverts, comments and the like, unless they hold
+most of the page's text.
 """
 
 from __future__ import annotations
@@ -38,32 +39,38 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
              "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"},
              "p": BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body", "html"}}
 MAIN_TAGS = frozenset(("article", "main"))
-FURNITURE_TAGS = frozenset("head nav footer aside form button dialog menu header".split())
-# Words in classes, ids and roles of elements that aren't part of an article.
-FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
+FURNITURE_TAGS = frozenset("head nav footer button dialog menu".split())
+# Tags, and whole names in classes, ids and roles, of elements that are seldom part
+# of an article.
+FURNITURE_NAMES = frozenset("""aside form ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
     comment comments commentlist consent cookie cookies disqus footer header masthead menu modal nav navbar
     navigation newsletter notice notices pagination popup promo promoted promotion reactions related replies
     respond share sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget
     widgets""".split())
-WORDS = re.compile(r"[a-z]+")
+# Of these, names that parts of an article have too.
+ARTICLE_NAMES = frozenset("banner header menu notice notices widget widgets".split())
+# Text in an article counts so many times when parts of a page are weighed.
+ARTICLE_WEIGHT = 4
+NUMBERS = re.compile(r"[0-9]{3,}")
 
 
 class Element:
-    __slots__ = ("tag", "path", "out", "main", "children", "content")
+    __slots__ = ("tag", "path", "out", "doubtful", "main", "children", "content", "size")
 
-    def __init__(self, tag: str, path: int, out: bool, main: bool):
-        self.tag, self.path, self.out, self.main = tag, path, out, main
-        self.children = self.content = 0
+    def __init__(self, tag: str, path: int, out: bool, doubtful: bool, main: bool):
+        self.tag, self.path, self.out, self.doubtful, self.main = tag, path, out, doubtful, main
+        self.children = self.content = self.size = 0
 
 
 def read_page(html: str) -> tuple[list[tuple], list[tuple]]:
     """The nodes and text blocks of a page.
 
-    Nodes are (path, presentation, content): checksums of the labels from the
-    root down, of the children's labels and of the text within. Blocks are
-    (text, paths from the root down, in furniture, in an article)."""
-    stack = [Element("", 0, False, False)]
-    nodes: list[tuple] = []
+    Nodes are (path, presentation, content, share): checksums of the labels from
+    the root down, of the children's labels and of the text within, and the percent
+    of the page's text that they hold, 100 in an article. Blocks are (text, paths
+    from the root down, in furniture)."""
+    stack = [Element("", 0, False, False, False)]
+    nodes: list[Element] = []
     blocks: list[tuple] = []
     parts: list[str] = []
 
@@ -74,11 +81,13 @@ def read_page(html: str) -> tuple[list[tuple], list[tuple]]:
             if text:
                 top = stack[-1]
                 top.content = crc32(text.encode("utf-8", "replace"), top.content)
-                blocks.append((text, [e.path for e in stack], top.out, top.main))
+                top.size += len(text) * (ARTICLE_WEIGHT if top.main else 1)
+                blocks.append((text, stack.copy()))
 
     def close() -> None:
         element = stack.pop()
-        nodes.append((element.path, element.children, element.content))
+        nodes.append(element)
+        stack[-1].size += element.size
         if element.content:
             stack[-1].content = crc32(element.content.to_bytes(4, "little"), stack[-1].content)
 
@@ -116,26 +125,30 @@ def read_page(html: str) -> tuple[list[tuple], list[tuple]]:
                 continue
         names = " ".join(sorted(x for found in CLASS.findall(token["attributes"]) for x in found if x)).lower()
         top = stack[-1]
-        label = f"{tag} {names}".encode("utf-8", "replace")
+        # Elements that differ only in a long number, as of a post, are one node.
+        label = NUMBERS.sub("0", f"{tag} {names}").encode("utf-8", "replace")
         top.children = crc32(label, top.children)
-        out = top.out or tag in FURNITURE_TAGS and not (tag == "header" and top.main) or (
-            tag not in ("html", "body") and tag not in MAIN_TAGS
-            or tag == "article" and top.main) and not FURNITURE_WORDS.isdisjoint(WORDS.findall(names))
-        stack.append(Element(tag, crc32(label, top.path), out, top.main or tag in MAIN_TAGS))
+        named = FURNITURE_NAMES.intersection((tag, *names.split()))
+        if top.main:
+            named -= ARTICLE_NAMES
+        elif tag in MAIN_TAGS or tag in ("html", "body"):
+            named = frozenset()
+        stack.append(Element(tag, crc32(label, top.path), tag in FURNITURE_TAGS, bool(named), top.main or tag in MAIN_TAGS))
     end_block()
     while len(stack) > 1:
         close()
-    return nodes, blocks
+    total = stack[0].size
+    for element in nodes:
+        element.out |= element.doubtful and 2 * element.size <= total
+    return ([(e.path, e.children, e.content, 100 if e.main else 100 * e.size // max(1, total)) for e in nodes],
+            [(text, [e.path for e in within], any(e.out for e in within)) for text, within in blocks])
 
 
 def main_text(html: str, furniture: frozenset[int]) -> str:
     """Blocks of the page that are neither furniture by name nor in a branch of
-    the site's style tree that is; if that leaves none, names alone count. On a
-    page that has an article, only that is main text."""
+    the site's style tree that is; if that leaves none, names alone count."""
     _, blocks = read_page(html)
     named = [b for b in blocks if not b[2]]
-    if any(b[3] for b in named):
-        named = [b for b in named if b[3]]
     kept = [b for b in named if furniture.isdisjoint(b[1])] if furniture else named
     return "\n\n".join(b[0] for b in kept or named)
 
@@ -148,8 +161,10 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """(host, path, pages, importance) of each node of the sites' style trees.
 
     Importance is the mean of two entropies, of presentation and of content,
-    each from 0 (the same on all pages) to 1 (different on each). Pages with
-    equal HTML count once."""
+    each from 0 (the same on all pages) to 1 (different on each). What few pages
+    show may be alike by chance, as two copies of an article are: the rest up to 1
+    is added in part, by the node's share of the text over the number of pages.
+    Pages with equal HTML count once."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "html"):
             rows = [(host, page, *node)
@@ -157,20 +172,25 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
                     for node in set(read_page(html)[0])]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                                 ["host", "page", "path", "presentation", "content"])
+                                                 ["host", "page", "path", "presentation", "content", "share"])
 
     seen = pages.select(F.xxhash64(_host(url_col)).alias("host"), F.xxhash64(html_col).alias("page"),
                         F.col(html_col).alias("html"))
-    nodes = seen.mapInArrow(read, "host long, page long, path long, presentation long, content long").distinct()
+    nodes = seen.mapInArrow(read, "host long, page long, path long, presentation long, content long, "
+                                  "share long").distinct()
     # Look and content of a node on one page; sums by feature, then by node.
-    features = nodes.select("host", "path", F.explode(F.array(
+    features = nodes.select("host", "path", "share", F.explode(F.array(
         F.struct(F.lit(0).alias("kind"), F.col("presentation").alias("value")),
         F.struct(F.lit(1).alias("kind"), F.col("content").alias("value")))).alias("f"))
-    counts = features.groupBy("host", "path", "f").agg(F.count("*").alias("n"))
+    counts = features.groupBy("host", "path", "f").agg(F.count("*").alias("n"), F.sum("share").alias("shares"))
     alike = F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.greatest(F.sum("n"), F.lit(2))))
     return (counts.groupBy("host", "path", F.col("f.kind").alias("kind"))
-            .agg(F.sum("n").alias("pages"), (1 - alike).alias("entropy"))
-            .groupBy("host", "path").agg(F.max("pages").alias("pages"), F.avg("entropy").alias("importance")))
+            .agg(F.sum("n").alias("pages"), (1 - alike).alias("entropy"),
+                 (F.sum("shares") / (100 * F.sum("n"))).alias("share"))
+            .groupBy("host", "path").agg(F.max("pages").alias("pages"), F.avg("entropy").alias("entropy"),
+                                         F.max("share").alias("share"))
+            .select("host", "path", "pages", (F.col("entropy") + (1 - F.col("entropy")) * F.col("share") / F.col("pages"))
+                    .alias("importance")))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
@@ -178,8 +198,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     """All rows and columns, with ``main_text`` added in place of any such column.
 
     A branch goes if its importance is below ``least_importance`` and the host
-    shows it on at least ``least_pages`` different pages. Null HTML and pages of
-    furniture alone have an empty text; pages without a host count as one site."""
+    shows it on at least ``least_pages`` different pages. Null HTML and pages of menus and footers alone have an
+    empty text; pages without a host count as one site."""
     furniture = stored(style_tree(pages, url_col, html_col)
                        .where((F.col("importance") < least_importance) & (F.col("pages") >= least_pages))
                        .groupBy(F.col("host").alias("of host")).agg(F.collect_set("path").alias("furniture paths")),

@@ -18,6 +18,23 @@ def test_main_text_without_furniture(spark):
     assert got[20] == got[21] == "" and got[22].startswith("plain")
 
 
+def texts_of(spark, pages):
+    rows = [(i, "https://site.example/" + str(i), page) for i, page in enumerate(pages)]
+    made = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.main_text for r in extract_main_text(made).orderBy("page_id").collect()]
+
+
+def test_names_do_not_take_the_article_away(spark):
+    body = "A long text about the number {0}, which no other page has."
+    pages = [f"<div class='content has-sidebar'><article><header class='entry-header'><h1>T{{0}}</h1></header><p>{body}</article></div>",
+             f"<div class=widget><h1>T{{0}}</h1><p>{body}</div><div class=ad>Buy {{0}}</div>",
+             f"<h1>T{{0}}</h1><p>{body}</p><nav>Menu {{0}}</nav>"]
+    for page in pages:
+        assert texts_of(spark, [page.format(i) for i in range(3)]) == [f"T{i}\n\n{body.format(i)}" for i in range(3)]
+    teaser = f"<div><p>{body}</p></div><article class=card>Next: {{0}}</article>"
+    assert all(body.format(i) in text for i, text in enumerate(texts_of(spark, [teaser.format(i) for i in range(3)])))
+
+
 def made_vectors():
     rng = np.random.default_rng(0)
     base = rng.standard_normal((300, 16))
