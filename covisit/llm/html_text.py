@@ -194,14 +194,14 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
-                      least_importance: float = 0.2, least_pages: int = 10) -> DataFrame:
+                      least_importance: float = 0.2) -> DataFrame:
     """All rows and columns, with ``main_text`` added in place of any such column.
 
-    A branch goes if its importance is below ``least_importance`` and the host
-    shows it on at least ``least_pages`` different pages. Null HTML and pages of menus and footers alone have an
+    A branch goes if its importance is below ``least_importance``; a host with a
+    single page has none. Null HTML and pages of menus and footers alone have an
     empty text; pages without a host count as one site."""
     furniture = stored(style_tree(pages, url_col, html_col)
-                       .where((F.col("importance") < least_importance) & (F.col("pages") >= least_pages))
+                       .where((F.col("importance") < least_importance) & (F.col("pages") > 1))
                        .groupBy(F.col("host").alias("of host")).agg(F.collect_set("path").alias("furniture paths")),
                        "site-furniture")
     pages = pages.drop("main_text")

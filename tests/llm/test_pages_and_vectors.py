@@ -35,6 +35,16 @@ def test_names_do_not_take_the_article_away(spark):
     assert all(body.format(i) in text for i, text in enumerate(texts_of(spark, [teaser.format(i) for i in range(3)])))
 
 
+def test_small_sites_lose_what_their_pages_repeat(spark):
+    page = "<div class=x9>Home News</div><div><h1>T{0}</h1><p>A text about {0} and nothing else.</div><div class=x8>All rights</div>"
+    for count in (2, 3, 9):
+        assert texts_of(spark, [page.format(i) for i in range(count)]) == [
+            f"T{i}\n\nA text about {i} and nothing else." for i in range(count)]
+    # Two copies of one article differ in a date only.
+    copy = "<article><h1>Title</h1><p>The same article at two addresses.</p><p>{0}</p></article>"
+    assert all("Title\n\nThe same article" in text for text in texts_of(spark, [copy.format(i) for i in range(2)]))
+
+
 def made_vectors():
     rng = np.random.default_rng(0)
     base = rng.standard_normal((300, 16))
