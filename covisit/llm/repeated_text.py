@@ -6,7 +6,8 @@ hash. Strings that follow each other and have the same anchor form a run, and th
 same run in two documents is found by one hash. Where runs have an anchor in
 common but differ, their strings are sorted as suffixes: common beginnings are
 found by binary search over polynomial hashes, and equal neighbours are compared
-byte by byte.
+byte by byte. The strings of very frequent anchors are spread over all tasks and
+sorted by Spark instead, so no task holds them in memory.
 """
 
 from __future__ import annotations
@@ -148,14 +149,16 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, lengt
     return ids, equal
 
 
-def _compare_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_runs(batches: Iterable[pa.RecordBatch], most_runs: int) -> Iterator[pa.RecordBatch]:
     """From runs sorted by anchor, hash and document: those that an earlier
     document has too (compare 0), and those that differ from another run with
-    the same anchor and must be compared closely (1). Others are left out.
+    the same anchor and must be compared closely (1). Others are left out. An
+    anchor with more than ``most_runs`` to compare closely is given without document.
 
     Only the first document of the last run is kept from batch to batch."""
     held = np.zeros((4, 0), np.int64)  # first document's rows of the last run
     several = False  # whether its anchor has had another run
+    given = 0  # runs of its anchor to compare closely
 
     def rows(parts: list[np.ndarray], kind: int) -> pa.RecordBatch:
         doc, run = parts
@@ -180,6 +183,11 @@ def _compare_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if several:  # those held were given out before
             close[:old] = False
         yield rows([doc[close], run[close]], 1)
+        counts = np.bincount(which, weights=close)
+        counts[0] += given
+        frequent = anchor[new_anchor][counts > most_runs]
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(frequent), pa.int64()), pa.array(frequent)], ["doc", "found"])
+        given = counts[-1]
         last = np.flatnonzero(new)[-1]
         kept = last + np.flatnonzero(~repeated[last:])
         # Rows of the last run are given out now if its anchor has several runs.
@@ -216,15 +224,36 @@ def _sort_strings(length: int):
     return sort
 
 
+def _later_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From strings of one length sorted by their bytes and document: those that an
+    earlier document has. Only the last string is kept from batch to batch."""
+    last, earliest = None, 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        data = text_bytes(batch.column("piece"))[0].reshape(len(batch), -1)
+        doc, place = batch.column("doc").to_numpy(), batch.column("place").to_numpy()
+        new = np.ones(len(doc), bool)
+        new[1:] = (data[1:] != data[:-1]).any(axis=1)
+        new[0] = last is None or (data[0] != last).any()
+        first = doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
+        if not new[0]:
+            first[:np.argmax(new) if new.any() else len(new)] = earliest
+        last, earliest = data[-1].copy(), first[-1]
+        found = doc > first
+        yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(place[found])], ["doc", "found"])
+
+
 def remove_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         length: int = 50, keep_text: bool = True) -> DataFrame:
+                         length: int = 50, keep_text: bool = True, most_runs: int = 20_000) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) per document.
 
     Each byte goes that lies in a string of ``length`` bytes which also starts in
     a document with a smaller id, judged on the input. n_spans counts the runs of
     bytes removed; kept holds the rest as bytes, unless ``keep_text`` is off.
     Null texts are empty. Ids are integers; a text with a null id is kept whole
-    and removes nothing, and so do rows with equal ids from each other."""
+    and removes nothing, and so do rows with equal ids from each other. A task holds
+    about ``most_runs`` runs in memory; this changes the work, never the result."""
     source = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     known = source.where("doc IS NOT NULL AND text IS NOT NULL")
 
@@ -236,15 +265,26 @@ def remove_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_pydict({"anchor": found["anchor"], "whole": found["whole"],
                                               "doc": doc[owner], "run": marks[owner] + found["run"]})
 
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterable[pa.RecordBatch], spread: bool = False) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             text = chunk.column("text")
             found, marks = find_runs(text, length), _text_marks(text)
             data, offsets = text_bytes(text)
             wanted = _found(chunk.column("runs"), marks, 1)
             keys = found["text"] * (1 << 40) + found["run"]
-            at = np.flatnonzero(np.isin(keys, wanted))
+            at = np.flatnonzero(np.isin(keys, wanted) & (np.isin(found["anchor"], frequent.value) == spread))
             owner, first = found["text"][at], found["first"][at]
+            if spread:
+                count = found["last"][at] - first + 1
+                owner = np.repeat(owner, count)
+                first = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(owner))
+                for some in range(0, len(owner), 50_000):
+                    whose, place = owner[some:some + 50_000], first[some:some + 50_000]
+                    strings = data[(offsets[whose] + place)[:, None] + np.arange(length)]
+                    yield pa.RecordBatch.from_pydict({
+                        "piece": pa.array(list(map(bytes, strings)), pa.binary()),
+                        "doc": chunk.column("doc").to_numpy()[whose], "place": marks[whose] + place})
+                continue
             starts, stops = offsets[owner] + first, offsets[owner] + found["last"][at] + length
             raw = data.tobytes()
             yield pa.RecordBatch.from_pydict({
@@ -277,15 +317,22 @@ def remove_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col:
 
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     compared = (known.mapInArrow(runs, "anchor long, whole long, doc long, run long").repartition("anchor")
-                .sortWithinPartitions("anchor", "whole", "doc", "run").mapInArrow(_compare_runs, "doc long, found long"))
+                .sortWithinPartitions("anchor", "whole", "doc", "run")
+                .mapInArrow(lambda batches: _compare_runs(batches, most_runs), "doc long, found long"))
     compared = stored(compared.groupBy(F.col("doc").alias("of")).agg(F.collect_list("found").alias("runs")), "runs")
     release_shuffles(source.sparkSession)
-    close = compared.where(F.exists("runs", lambda r: r % 2 == 1))
-    strings = (known.join(close, F.col("doc") == F.col("of")).select("doc", "text", "runs")
-               .mapInArrow(pieces, "group long, doc long, mark long, first long, piece binary")
+    frequent = sorted({anchor for row in compared.where("of IS NULL").collect() for anchor in row["runs"]})
+    frequent = source.sparkSession.sparkContext.broadcast(np.array(frequent, np.int64))
+    close = compared.where(F.col("of").isNotNull() & F.exists("runs", lambda r: r % 2 == 1))
+    close = known.join(close, F.col("doc") == F.col("of")).select("doc", "text", "runs")
+    strings = (close.mapInArrow(pieces, "group long, doc long, mark long, first long, piece binary")
                .withColumns({"lo": F.lit(0), "hi": F.lit(0)})
                .repartition("group").sortWithinPartitions("group")
                .mapInArrow(_sort_strings(length), "doc long, found long"))
+    if len(frequent.value):
+        strings = strings.unionByName(
+            close.mapInArrow(lambda batches: pieces(batches, True), "piece binary, doc long, place long")
+            .repartition("piece").sortWithinPartitions("piece", "doc").mapInArrow(_later_strings, "doc long, found long"))
     strings = stored(strings.groupBy(F.col("doc").alias("in")).agg(F.collect_list("found").alias("strings")), "strings")
     release_shuffles(source.sparkSession)
     marked = (source.join(compared, F.col("doc") == F.col("of"), "left").join(strings, F.col("doc") == F.col("in"), "left")

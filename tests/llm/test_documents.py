@@ -67,7 +67,8 @@ def test_groups_equal_those_of_all_pairs(documents, rows, size, percent):
     assert {r.id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_repeated_strings_go(documents, rows):
+@pytest.mark.parametrize("most_runs", [20_000, 2])
+def test_repeated_strings_go(documents, rows, most_runs):
     seen, want = {}, {}
     for i, text, *_ in rows:
         data = (text or "").encode()
@@ -77,7 +78,8 @@ def test_repeated_strings_go(documents, rows):
                 gone[at:at + 50] = [True] * 50
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want[i] = (len(data), sum(gone), hashlib.sha256(kept).hexdigest(), kept)
-    got = {r.id: (r.n_bytes, r.n_removed, r.kept_sha256, bytes(r.kept)) for r in remove_repeated_text(documents).collect()}
+    got = {r.id: (r.n_bytes, r.n_removed, r.kept_sha256, bytes(r.kept))
+           for r in remove_repeated_text(documents, most_runs=most_runs).collect()}
     assert got == want
 
 
