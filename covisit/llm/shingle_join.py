@@ -138,7 +138,7 @@ def _link_similar(percent: int):
 
 
 def _by_size(standing: DataFrame, percent: int) -> DataFrame:
-    """(standing, node, group): candidate groups, the large ones divided by size.
+    """(standing, standing mark, node, group): candidate groups, the large ones divided by size.
 
     Similar sets are in the same band of sizes or the next, so a set of a large
     group is compared in its own band and in the one below."""
@@ -148,7 +148,7 @@ def _by_size(standing: DataFrame, percent: int) -> DataFrame:
     return (standing.join(large, F.col("component") == F.col("large"), "left")
             .withColumn("band", F.explode(F.when(F.col("large").isNull(), F.array(F.lit(0).cast("long")))
                                           .otherwise(F.array(band, band - 1))))
-            .select("standing", "node", F.xxhash64("component", "band").alias("group")))
+            .select("standing", "standing mark", "node", F.xxhash64("component", "band").alias("group")))
 
 
 def _first_of_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,15 +179,16 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
     shingle has are one shingle; a document without words links with nothing.
     Shingles are compared by 64-bit hashes. Equal sets are compared once. Rows
     with equal ids are one document if their texts are equal too."""
-    source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                              F.xxhash64(text_col).alias("mark"))  # tells texts with equal ids apart
     id_type, spark = source.dtypes[0][1], documents.sparkSession
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             values, offsets = shingle_sets(chunk.column("text"), shingle_words)
             yield pa.RecordBatch.from_arrays(
-                [chunk.column("id"), pa.array(np.diff(offsets)), pa.array(_set_numbers(values, offsets))],
-                ["id", "n_shingles", "node"])
+                [chunk.column("id"), chunk.column("mark"), pa.array(np.diff(offsets)),
+                 pa.array(_set_numbers(values, offsets))], ["id", "mark", "n_shingles", "node"])
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of a task give their keys once
@@ -206,7 +207,10 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], ["shingle"])
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()  # rows equal in id and text give their set once
         for chunk in text_chunks(batches, "text"):
+            pairs = zip(chunk.column("group").to_pylist(), chunk.column("node").to_pylist())
+            chunk = chunk.filter(pa.array([p not in seen and not seen.add(p) for p in pairs], pa.bool_()))
             values, offsets = shingle_sets(chunk.column("text"), shingle_words)
             shingles = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -221,18 +225,21 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
              .where(F.col("n") >= OFTEN).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle"))
     frequent = spark.sparkContext.broadcast(np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)))
 
-    read_docs = stored(source.mapInArrow(read, f"id {id_type}, n_shingles long, node long"), "shingle-sets")
+    read_docs = stored(source.mapInArrow(read, f"id {id_type}, mark long, n_shingles long, node long"), "shingle-sets")
     # Keys take more room than the texts, so they are shuffled but not stored.
     shared = (source.mapInArrow(keyed, "key long, node long").repartition("key")
               .sortWithinPartitions("key", "node").mapInArrow(_first_of_key, "a long, b long"))
     candidates = stored(connected_components(shared).withColumnRenamed("id", "candidate"), "shingle-candidates")
     release_shuffles(spark)
     # One document stands for all with the same set.
-    standing = stored(read_docs.select("id", "node", "n_shingles").join(candidates, F.col("node") == F.col("candidate"))
-                      .groupBy("node", "component").agg(F.min("id").alias("standing"), F.first("n_shingles").alias("n")),
+    standing = stored(read_docs.join(candidates, F.col("node") == F.col("candidate"))
+                      .groupBy("node", "component")
+                      .agg(F.min("mark").alias("standing mark"), F.min_by("id", "mark").alias("standing"),
+                           F.first("n_shingles").alias("n")),
                       "shingle-candidates")
     standing = _by_size(standing, percent)
-    wide = (source.join(standing, F.col("id") == F.col("standing")).select("group", "node", "text")
+    wide = (source.join(standing, (F.col("mark") == F.col("standing mark")) & F.col("id").eqNullSafe(F.col("standing")))
+            .select("group", "node", "text")
             .mapInArrow(sets, "group long, id long, shingles binary"))
     links = in_tiles(wide, standing.select("group", F.col("node").alias("id"))).mapInArrow(
         _link_similar(percent), "a long, b long")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import one_of_each_group
 from covisit.llm.language import fit_language_model, predict_language
 from covisit.llm.mixing import mix_documents, mixing_plan, sized_documents
 from covisit.llm.packing import pack_documents
@@ -67,6 +68,15 @@ def test_groups_equal_those_of_all_pairs(documents, rows, size, percent):
     assert {r.id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_different_texts_with_one_id_stay(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, text("a")), (1, text("b")), (None, text("c")), (None, text("d")), (None, text("a") + " end"),
+            (3, text("c")), (1, text("a")), (None, None), (None, ""), (4, text("b") + " end"), (5, " ")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in one_of_each_group(spark, made, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[i] for i in (0, 1, 3, 5, 7, 8, 10)], key=str)
+
+
 @pytest.mark.parametrize("most_runs", [20_000, 2])
 def test_repeated_strings_go(documents, rows, most_runs):
     seen, want = {}, {}
