@@ -17,7 +17,7 @@ import tiktoken
 from covisit.llm.text_arrays import text_bytes
 
 # Bytes of text encoded together; the more, the fewer parts are encoded twice.
-PARTS_CHUNK = 8 << 20
+PARTS_CHUNK = 4 << 20
 # Distinct parts are joined to texts of about this size before they are encoded.
 JOINED_BYTES = 1 << 16
 

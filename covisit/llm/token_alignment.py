@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from covisit.llm.spaced_parts import PARTS_CHUNK, ByteTokenizer, spaced_parts, spread
+from covisit.llm.spaced_parts import ByteTokenizer, spaced_parts, spread
 from covisit.llm.tables import read_table, stored
 from covisit.llm.text_arrays import text_bytes, text_chunks
 from covisit.llm.tokens import tokenizer_path
@@ -130,7 +130,7 @@ def align_texts(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, row = TokenPair(byte_tokenizer, piece_tokenizer), TaskContext.get().partitionId() << 36
-        for chunk in text_chunks(batches, text_col, PARTS_CHUNK):
+        for chunk in text_chunks(batches, text_col):
             text = chunk.column(text_col).to_pylist()
             filled = pa.array([f" {t}" if t else "" for t in text], pa.string())
             parts, codes, offsets = spaced_parts(filled)
@@ -166,8 +166,15 @@ def _numbers(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, width).astype(np.int64)
 
 
+def _some(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that none has many links, however long its texts are."""
+    for column in columns:
+        batches = text_chunks(batches, column)
+    return iter(batches)
+
+
 def _owned(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same, after the place in the column of the value that each row comes from."""
+    """The numbers, and before them the place in the column that each row comes from."""
     sizes = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // (4 * width)
     return np.repeat(np.arange(len(sizes)), sizes), _numbers(column, width)
 
@@ -183,7 +190,7 @@ def direct_counts(aligned: DataFrame, same: np.ndarray) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(same), np.int64)
-        for batch in batches:
+        for batch in _some(batches, "direct"):
             total += np.bincount(_numbers(batch.column("direct"), 1)[:, 0], minlength=len(same))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(same[found]), pa.array(total[found])],
@@ -202,7 +209,7 @@ def linked_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _some(batches, "linked"):
             new, times = np.unique(_codes(_numbers(batch.column("linked"), 2)), return_counts=True)
             codes, place = np.unique(np.concatenate([codes, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, times]), len(codes)).astype(np.int64)
@@ -248,7 +255,7 @@ def score_links(aligned: DataFrame, pairs: DataFrame, same: np.ndarray) -> DataF
         direct = np.searchsorted(codes, np.arange(len(same)) << 32 | np.maximum(same, 0))
         hit = (same >= 0) & (codes[direct] == (np.arange(len(same)) << 32 | same))
         by_a[hit] = values[direct[hit]]
-        for batch in batches:
+        for batch in _some(batches, "direct", "linked"):
             row = batch.column("row").to_numpy()
             sums = np.zeros((len(row), 2), np.int64)
             owner, ids = _owned(batch.column("direct"), 1)
