@@ -8,24 +8,26 @@ highest sum over its words.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.llm.tables import read_table, stored
 from covisit.llm.text_arrays import text_chunks, word_codes
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 NOT_LETTERS = r"[^\p{L}]+"
 LONGEST_GRAM = 5
 # A text scores as if it had no more words than this, so that long texts keep a
 # score that tells how clear their language is.
 SCORED_WORDS = 20
+# Words whose scores a worker process remembers; beyond it they are computed anew.
+REMEMBERED_WORDS = 150_000
 
 
 class LanguageModel:
@@ -57,7 +59,7 @@ class LanguageModel:
             for run in runs:
                 score[:-1] += self.letters_score(run)
             score[-1] = len(runs)
-            if len(self.scores) >= 500_000:
+            if len(self.scores) >= REMEMBERED_WORDS:
                 self.scores.clear()
             self.scores[word] = score
         return score
@@ -83,22 +85,25 @@ class LanguageModel:
 
 def _log_frequencies(counts: DataFrame, key: str, total: dict[str, int], languages: list[str],
                      limit: int) -> dict[str, np.ndarray]:
-    """The most frequent keys with their smoothed log frequency by language."""
-    top = (counts.groupBy(key).agg(F.sum("n").alias("all"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by")).orderBy(F.desc("all"), key).limit(limit))
+    """The ``limit`` most frequent keys of each language with their smoothed log
+    frequency in all languages."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))
+    top = counts.withColumn("place", place).groupBy(key).agg(
+        F.min("place").alias("best"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")
+    ).where(F.col("best") <= limit)
     base = np.log([total.get(lang, 0) + limit for lang in languages])
     return {row[key]: (np.log([row["by"].get(lang, 0) + 0.5 for lang in languages]) - base).astype(np.float32)
-            for row in top.toLocalIterator()}
+            for row in top.select(key, "by").toLocalIterator()}
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       id_col: str = "doc_id", texts_per_language: int = 2000, words: int = 50_000,
-                       grams_per_length: int = 20_000) -> LanguageModel:
+                       id_col: str = "doc_id", texts_per_language: int = 2000, words_per_language: int = 20_000,
+                       grams_per_length: int = 10_000) -> LanguageModel:
     """Learn from labelled texts; rows without text or language are left out.
 
     About ``texts_per_language`` texts of each language are read, chosen by a
-    hash of id and text. The model keeps the most frequent words and n-grams; an
-    unseen word always has n-grams to fall back to."""
+    hash of id and text. The model keeps the most frequent words and, for each
+    length, n-grams of every language; an unseen word always has n-grams to fall back to."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"),
                            F.col(id_col).alias("id")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -111,7 +116,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     counts = stored(chosen.select("lang", F.explode(F.split(F.lower("text"), NOT_LETTERS)).alias("word"))
                     .where("word != ''").groupBy("word", "lang").agg(F.count("*").alias("n")), "language-words")
     total = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    known = _log_frequencies(counts, "word", total, languages, words)
+    known = _log_frequencies(counts, "word", total, languages, words_per_language)
     marked = counts.select("lang", "n", F.concat(F.lit("<"), "word", F.lit(">")).alias("marked"))
     grams: dict[str, np.ndarray] = {}
     for size in range(1, LONGEST_GRAM + 1):
@@ -133,13 +138,15 @@ def predict_language(documents: DataFrame, model: LanguageModel, text_col: str =
     schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, "text for language"):
+        # Null texts become empty in the second column alone, which shares the text.
+        doubled = (batch.append_column("text for language", batch.column(text_col)) for batch in batches)
+        for chunk in text_chunks(doubled, "text for language"):
             names, scores = shared.value.predict(chunk.column("text for language"))
             kept = chunk.drop_columns(["text for language"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(names, pa.string()), pa.array(scores)],
                                              [*kept.schema.names, "lang_pred", "lang_score"])
 
-    return documents.withColumn("text for language", F.col(text_col)).mapInArrow(predict, schema)
+    return documents.mapInArrow(predict, schema)
 
 
 def predicted_languages(spark, data_dir: str) -> DataFrame:

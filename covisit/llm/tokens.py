@@ -19,8 +19,9 @@ from covisit.llm.text_arrays import word_codes
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Between words that are encoded together; words holding it are encoded alone.
 MARK = "\x01"
-# Full stops and commas that end a word are tokens of their own.
-WORD_END = r"([\pL\pN])([.,]+)(\s|$)"
+# Full stops and commas that end a word are tokens of their own, except after a capital
+# I with a dot: its small form ends with a mark that joins them.
+WORD_END = r"([^\PLİ]|\pN)([.,]+)(\s|$)"
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
@@ -32,7 +33,7 @@ class WordTokenizer:
     """Ids of words, remembered up to ``limit`` words; beyond it the table
     starts anew, which costs time but changes no result."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         # Words of small ASCII letters need no normalizing and only one split.
         self.letters = Tokenizer.from_file(path)

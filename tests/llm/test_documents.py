@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from covisit.llm.privacy import KINDS, find_personal_data, redact_documents
 from covisit.llm.repeated_text import remove_repeated_text
 from covisit.llm.shingle_join import group_similar_documents
 from covisit.llm.token_counts import SegmentTree, changed_leaves, count_edited, leaves, token_index
-from covisit.llm.tokens import tokenizer_path
+from covisit.llm.tokens import tokenizer_path, word_tokenizer
 
 # The column "size" has the name of one that operators use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -180,14 +181,25 @@ def test_language_of_held_out_texts(spark):
     stems = {"north": ["ska", "jor", "vik", "und"], "south": ["ello", "ami", "ora", "ezzi"]}
     made = [(i, " ".join("".join(rng.choices(stems[lang], k=2)) for _ in range(12)), lang)
             for i in range(200) for lang in stems]
-    table = spark.createDataFrame(made + [(1000, None, "north"), (1001, "12 !", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame(made + [(1000, None, "north"), (1001, "12 !", None), (1002, "½ Ⅷ ①", None)], "doc_id long, text string, lang string")
     got = predict_language(table, fit_language_model(table.where("doc_id < 100"))).collect()
     assert all(r.lang_pred == r.lang for r in got if 100 <= r.doc_id < 1000)
-    assert [r.lang_pred for r in got if r.doc_id >= 1000] == ["und", "und"]
+    assert [r.lang_pred for r in got if r.doc_id >= 1000] == ["und"] * 3
     none = fit_language_model(table.where("lang = 'no such'"))
     assert {r.lang_pred for r in predict_language(table, none).collect()} == {"und"}
 
 
+def test_word_ids_of_dotted_capitals():
+    """Small letters of İ end with a mark that joins the full stop after them."""
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    rng = random.Random(4)
+    units = ["İ", "i", "I", "a", ".", ",", " ", "½", "é", "\u0301", "ß", "9", "\n"]
+    texts = ["ANKARALİ. x", *("".join(rng.choices(units, k=rng.randint(1, 10))) for _ in range(5000))]
+    ids, offsets = word_tokenizer(tokenizer_path()).ids(pa.array(texts))
+    whole = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == whole
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (group_similar_documents(empty), remove_repeated_text(empty), mix_documents(empty),
