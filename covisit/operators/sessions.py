@@ -8,7 +8,7 @@ exported) are computed on the session row before its hits are unrolled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions import text as TX
@@ -213,3 +213,37 @@ def category_paths(sessions: DataFrame) -> DataFrame:
 def search_term_counts(searches: DataFrame) -> DataFrame:
     return searches.groupBy("dt", "query").agg(F.count(F.lit(1)).alias("searches"),
                                                F.countDistinct("user").alias("users"))
+
+
+def hits_after_searches(sessions: DataFrame) -> DataFrame:
+    """One row per search hit: fullvisitorid, query, and ``after``, the hits from the next
+    one to the next search, which still belongs to this search. The hits of a session
+    are cut where they stand, so each lies in at most one row and none is regrouped."""
+    searches = F.filter(
+        F.transform("hits", lambda h, i: F.when(
+            TX.is_search_path(h["page"]["pagePath"]),
+            F.struct(i.alias("at"), h["page"]["pagePath"].alias("path")))),
+        lambda s: s.isNotNull())
+    spans = F.expr("transform(searches, (s, k) -> named_struct('path', s.path, 'after', slice(hits, s.at + 2, "
+                   "coalesce(try_element_at(searches, k + 2).at, size(hits)) - s.at)))")
+    return (sessions.select("fullvisitorid", "hits", searches.alias("searches"))
+            .select("fullvisitorid", F.explode(spans).alias("s"))
+            .select("fullvisitorid", F.expr(TX.search_term_sql("s.path")).alias("query"), F.col("s.after").alias("after")))
+
+
+def search_term_products(sessions: DataFrame) -> DataFrame:
+    """Products viewed after each search query, before the visitor searched again: query,
+    sku, views, visitors and searches (all hits with the query). A view hit with several
+    products fails the job, whether a search precedes it or not."""
+    checked = sessions.where(F.expr(
+        f"forall(hits, h -> CASE WHEN coalesce(h.ecommerceaction.action_type = '{VIEW_ACTION}', false) AND size(h.product) > 1 "
+        "THEN raise_error(concat('a product view hit lists ', size(h.product), ' products')) ELSE true END)"))
+    viewed = F.expr(f"transform(filter(after, h -> h.ecommerceaction.action_type = '{VIEW_ACTION}'), "
+                    "h -> try_element_at(h.product, 1).productSKU)")
+    # The search itself is a row without a product; a viewed product without SKU is none.
+    rows = hits_after_searches(checked).select(
+        "fullvisitorid", "query", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.filter(viewed, lambda s: s.isNotNull()))).alias("sku"))
+    counts = (rows.groupBy("query", "sku", "fullvisitorid").agg(F.count("*").alias("n"))
+              .groupBy("query", "sku").agg(F.sum("n").alias("views"), F.count("*").alias("visitors")))
+    searches = F.max(F.when(F.col("sku").isNull(), F.col("views"))).over(Window.partitionBy("query"))
+    return counts.withColumn("searches", searches).where(F.col("sku").isNotNull())

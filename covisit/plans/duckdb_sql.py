@@ -671,6 +671,153 @@ SELECT dt, kind, count(*) AS lines, count(*) FILTER (WHERE usr <> '') AS valid_l
 FROM ev GROUP BY dt, kind
 """
 
+VISITOR_RECOMMENDATIONS = _NEIGHBOR + r"""
+, near AS (
+  SELECT item_a AS item_key, item_b AS neighbor_key, cosine FROM cosines
+  UNION ALL SELECT item_b, item_a, cosine FROM cosines
+),
+candidates AS (
+  SELECT k.usr, n.neighbor_key AS item_key, sum(k.score * n.cosine) AS score
+  FROM kept k JOIN near n USING (item_key)
+  WHERE NOT EXISTS (SELECT 1 FROM kept o WHERE o.usr = k.usr AND o.item_key = n.neighbor_key)
+  GROUP BY ALL
+)
+SELECT usr AS "user", CAST(row_number() OVER (PARTITION BY usr ORDER BY round(score, 6) DESC, item_key) AS INTEGER) AS rank,
+       item_key, score
+FROM candidates QUALIFY rank <= 10
+"""
+
+RECOMMENDATION_BACKTEST = "WITH " + _TYPED + "," + _RUN + "," + _ENTRIES + "," + _SALES + r"""
+, days AS (SELECT DISTINCT dt FROM event_lines),
+runs AS (
+  SELECT CAST(d.dt + 1 AS DATE) AS r FROM days d
+  WHERE (SELECT count(*) FROM days b WHERE b.dt BETWEEN d.dt - 6 AND d.dt) = 7
+),
+learned AS (
+  SELECT r, usr, item_key,
+         sum(w * exp(-0.03 * floor((epoch_ms(CAST(r AS TIMESTAMP)) - local_ms) / 86400000.0))) AS score
+  FROM runs JOIN entries ON dt BETWEEN r - 7 AND r - 3 GROUP BY ALL
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY r, usr) AS n FROM learned),
+kept AS (SELECT r, usr, item_key, score FROM sized WHERE n BETWEEN 2 AND 20),
+scaled AS (SELECT *, score / sqrt(sum(score * score) OVER (PARTITION BY r, item_key)) AS value FROM kept),
+near AS (
+  SELECT a.r, a.item_key, b.item_key AS neighbor_key, sum(a.value * b.value) AS cosine
+  FROM scaled a JOIN scaled b ON a.r = b.r AND a.usr = b.usr AND a.item_key <> b.item_key GROUP BY ALL
+),
+candidates AS (
+  SELECT k.r, k.usr, n.neighbor_key AS item_key, sum(k.score * n.cosine) AS score
+  FROM kept k JOIN near n ON n.r = k.r AND n.item_key = k.item_key
+  WHERE (k.r, k.usr, n.neighbor_key) NOT IN (SELECT (r, usr, item_key) FROM kept)
+  GROUP BY ALL
+),
+by_neighbor AS (
+  SELECT r, usr, item_key, 'neighbor' AS method FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY r, usr ORDER BY round(score, 6) DESC, item_key) <= 10
+),
+units AS (SELECT r, item_key, sum(quantity) AS units FROM runs JOIN sold ON dt BETWEEN r - 7 AND r - 3 GROUP BY ALL),
+by_seller AS (
+  SELECT u.r, t.usr, u.item_key, 'top_seller' AS method
+  FROM units u JOIN (SELECT DISTINCT r, usr FROM kept) t ON t.r = u.r
+  WHERE (u.r, t.usr, u.item_key) NOT IN (SELECT (r, usr, item_key) FROM kept)
+  QUALIFY row_number() OVER (PARTITION BY u.r, t.usr ORDER BY u.units DESC, u.item_key) <= 10
+),
+fresh AS (
+  SELECT DISTINCT r, usr, item_key FROM runs JOIN entries ON dt BETWEEN r - 2 AND r - 1
+  WHERE (r, usr) IN (SELECT (r, usr) FROM kept) AND (r, usr, item_key) NOT IN (SELECT (r, usr, item_key) FROM kept)
+),
+tried AS (
+  SELECT f.r, m.method, f.usr, f.item_key, b.item_key IS NOT NULL AS hit
+  FROM fresh f CROSS JOIN (VALUES ('neighbor'), ('top_seller')) m(method)
+  LEFT JOIN (SELECT * FROM by_neighbor UNION ALL SELECT * FROM by_seller) b
+    ON b.r = f.r AND b.usr = f.usr AND b.item_key = f.item_key AND b.method = m.method
+)
+SELECT runs.r AS run_date, m.method, count(DISTINCT t.usr) AS users, count(t.usr) AS new_items,
+       count(*) FILTER (WHERE t.hit) AS hits, count(DISTINCT t.usr) FILTER (WHERE t.hit) AS users_hit,
+       CASE WHEN count(t.usr) > 0 THEN count(*) FILTER (WHERE t.hit) / count(t.usr) END AS recall
+FROM runs CROSS JOIN (VALUES ('neighbor'), ('top_seller')) m(method)
+LEFT JOIN tried t ON t.r = runs.r AND t.method = m.method
+GROUP BY ALL
+"""
+
+BOUGHT_TOGETHER = "WITH " + _TYPED + "," + _RUN + "," + _ENTRIES + r"""
+, basket AS (SELECT DISTINCT order_id, item_key FROM order_lines WHERE order_id IS NOT NULL),
+alone AS (SELECT item_key, count(*) AS orders FROM basket GROUP BY item_key),
+pair AS (
+  SELECT a.item_key AS item_a, b.item_key AS item_b, count(*) AS orders
+  FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.item_key < b.item_key GROUP BY ALL
+)
+SELECT item_a, item_b, p.orders, a.orders AS orders_a, b.orders AS orders_b,
+       p.orders * (SELECT count(DISTINCT order_id) FROM basket) / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pair p JOIN alone a ON a.item_key = item_a JOIN alone b ON b.item_key = item_b
+"""
+
+SEARCH_TERM_PRODUCTS = r"""
+WITH s AS (SELECT row_number() OVER () AS id, fullvisitorid, hits FROM web_sessions),
+h AS (SELECT id, fullvisitorid, i, hits[i] AS hit FROM s, range(1, len(hits) + 1) r(i)),
+q AS (
+  SELECT *, CASE WHEN instr(hit.page.pagePath, '/?q=') > 0
+                 THEN substr(hit.page.pagePath, instr(hit.page.pagePath, '/?q=') + 4) END AS query
+  FROM h
+),
+after AS (
+  SELECT fullvisitorid, hit, last_value(query IGNORE NULLS) OVER (
+    PARTITION BY id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM q
+)
+SELECT latest AS query, hit.product[1].productSKU AS sku, count(*) AS views,
+       count(DISTINCT fullvisitorid) AS visitors, any_value(n.searches) AS searches
+FROM after JOIN (SELECT query, count(*) AS searches FROM q WHERE query IS NOT NULL GROUP BY query) n ON n.query = latest
+WHERE hit.ecommerceaction.action_type = '2' AND hit.product[1].productSKU IS NOT NULL
+GROUP BY ALL
+"""
+
+_EXPORTED = r"""
+dt, kind, CAST(1 AS BIGINT) AS schema_version, '' AS gender, '11' AS bid, '_392' AS customer_user_id,
+fullvisitorid AS djucid, 'bid' AS bid_type, 'customer_user_id' AS customer_user_id_type, 'djUCID' AS djucid_type,
+device.browser AS client, device.operatingSystem AS os, device.deviceCategory AS origin, 'fish' AS tracker,
+hit.page.pagePath AS url, hit.referer AS url_referrer, now AS created_at, now AS local_timestamp, now AS sent_at
+"""
+
+EXPORTED_EVENT_SCHEMA = "WITH " + _SESSION_RUN + r"""
+, s AS (
+  SELECT w.*, epoch_ms(CAST(srun.as_of_day AS TIMESTAMP)) AS now,
+    (SELECT count(*) FROM unnest(w.hits) AS u(h) WHERE h.ecommerceaction.action_type = '6') > 0
+    AND NOT EXISTS (SELECT 1 FROM unnest(w.hits) AS u(h), unnest(h.product) AS v(p)
+                    WHERE p.productSKU IS NULL OR p.productQuantity IS NULL) AS complete
+  FROM web_sessions w, srun WHERE w.dt BETWEEN srun.as_of_day - 7 AND srun.as_of_day - 3
+),
+h AS (SELECT dt, fullvisitorid, device, now, complete, hits[1].page.pagePath AS first_page, u.hit FROM s, unnest(hits) AS u(hit)),
+v AS (SELECT *, 'productview' AS kind FROM h WHERE hit.ecommerceaction.action_type = '2'),
+o AS (SELECT *, 'orderconfirmation' AS kind FROM h WHERE hit.ecommerceaction.action_type = '6' AND complete),
+q AS (SELECT *, 'search' AS kind FROM h WHERE instr(hit.page.pagePath, '/?q=') > 0),
+found AS (
+  SELECT """ + _EXPORTED + r""", hit.product[1].v2ProductName AS title, hit.product[1].productBrand AS brand,
+    hit.product[1].productPrice / 10000000.0 AS price_current, hit.product[1].productPrice / 10000000.0 AS price_previous,
+    hit.product[1].productSKU AS group_id, coalesce(list_transform(hit.product, lambda p: p.productSKU), []) AS skus,
+    coalesce(list_transform(string_split(hit.product[1].v2productCategory, ','),
+             lambda c: struct_pack(name := c, slug := replace(c, ' ', '-'))), []) AS categories,
+    categories AS main_category_path, hit.page.pagePath AS product_url, [first_page] AS images
+  FROM v
+  UNION ALL BY NAME
+  SELECT """ + _EXPORTED + r""", hit.transaction.transactionId AS order_id,
+    coalesce(list_transform(hit.product, lambda p: struct_pack(
+      brand := p.productBrand, price_current := p.productPrice / 10000000.0, price_previous := p.productPrice / 10000000.0,
+      group_id := CASE WHEN regexp_matches(p.productSKU, '-[0-9]') THEN regexp_extract(p.productSKU, '(.*)-[0-9]+', 1) END,
+      skus := [coalesce(CASE WHEN regexp_matches(p.productSKU, '-[0-9]') THEN regexp_extract(p.productSKU, '(.*)-[0-9]+', 1) END,
+                        p.productSKU), p.productSKU],
+      main_category_path := coalesce(list_transform(string_split(p.v2productCategory, '|'),
+                                     lambda c: struct_pack(name := c, slug := replace(c, ' ', '-'))), []))), []) AS products,
+    coalesce(list_transform(hit.product, lambda p: p.productQuantity), []) AS quantities
+  FROM o
+  UNION ALL BY NAME
+  SELECT """ + _EXPORTED + r""", substr(hit.page.pagePath, instr(hit.page.pagePath, '/?q=') + 4) AS query,
+    'keyword' AS query_type
+  FROM q
+)
+SELECT * FROM found
+"""
+
 
 # Query name -> reference SQL.
 BY_QUERY = {
@@ -729,4 +876,9 @@ BY_QUERY = {
     "ratings_neighbor_lists": RATINGS_NEIGHBOR_LISTS,
     "item_view_conversion": ITEM_VIEW_CONVERSION,
     "exported_event_counts": EXPORTED_EVENT_COUNTS,
+    "visitor_recommendations": VISITOR_RECOMMENDATIONS,
+    "recommendation_backtest": RECOMMENDATION_BACKTEST,
+    "bought_together": BOUGHT_TOGETHER,
+    "search_term_products": SEARCH_TERM_PRODUCTS,
+    "exported_event_schema": EXPORTED_EVENT_SCHEMA,
 }

@@ -16,6 +16,7 @@ from covisit.operators import sessions as ss
 from covisit.operators import similarity as sim
 from covisit.plans import neighbors as nb
 from covisit.plans import sales
+from covisit.schemas import EXPORTED_EVENTS
 from covisit.sources import sinks
 from covisit.sources.tables import day_range, in_range, read_web_sessions, resolve_as_of
 
@@ -38,6 +39,7 @@ HIT_FIELDS = _KEYS + ["hits.hitNumber", _ACTION, _PATH, _SKU]
 VIEW_HIT_FIELDS = _KEYS + ["hits.hitNumber", _ACTION, _SKU]
 COMPLETE_FIELDS = _KEYS + [_ACTION, _SKU, _QTY]
 SEARCH_FIELDS = _KEYS + [_PATH]
+SEARCHED_FIELDS = ["fullvisitorid", _ACTION, _PATH, _SKU]
 VIEW_FIELDS = _KEYS + [_ACTION, _PATH, _SKU, _QTY, "hits.referer", "hits.product.v2ProductName",
                        "hits.product.productBrand", "hits.product.productPrice",
                        "hits.product.v2productCategory"]
@@ -203,6 +205,47 @@ def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         read_web_sessions(spark, data_dir, SEARCH_FIELDS)))
 
 
+def search_term_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors look at after each search query, over all sessions: query, sku, views,
+    visitors, searches."""
+    return ss.search_term_products(read_web_sessions(spark, data_dir, SEARCHED_FIELDS))
+
+
+def read_exported_events(spark: SparkSession, path: str) -> DataFrame:
+    """Files written by :func:`run_export` as flat rows, one per event. Fields that an event
+    of its kind doesn't have are null."""
+    events = spark.read.schema(EXPORTED_EVENTS).json(path)
+    details = "event.details."
+    product = details + "product."
+    identifier = lambda name: [F.col(f"event.identifiers.{name}.value").alias(name.lower()),
+                               F.col(f"event.identifiers.{name}.type").alias(f"{name.lower()}_type")]
+    (bid, bid_type), (customer, customer_type), (visitor, visitor_type) = map(
+        identifier, ("bid", "customer_user_id", "djUCID"))
+    products = F.expr(
+        f"transform({details}products, p -> named_struct('brand', p.brand.name, 'price_current', p.price.current, "
+        "'price_previous', p.price.previous, 'group_id', p.group_id, 'skus', p.skus, "
+        "'main_category_path', p.main_category_path))")
+    return events.select(
+        "dt", "kind", "event.schema_version", F.col("event.user.gender").alias("gender"), bid, customer, visitor,
+        bid_type, customer_type, visitor_type, "event.device.client", "event.device.os", "event.device.origin",
+        "event.source.tracker", "event.source.url", "event.source.url_referrer", "event.created_at",
+        "event.local_timestamp", F.col("created_at").alias("sent_at"), product + "title",
+        F.col(product + "brand.name").alias("brand"), F.col(product + "price.current").alias("price_current"),
+        F.col(product + "price.previous").alias("price_previous"), product + "group_id", product + "skus",
+        product + "categories", product + "main_category_path", F.col(product + "url").alias("product_url"),
+        product + "images", details + "order_id", products.alias("products"), details + "quantities",
+        details + "query", details + "query_type")
+
+
+def exported_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the daily export writes: its files over the default range, read back
+    with the declared schema. A consumer of the files can rely on these columns."""
+    sessions, as_of_ms = sessions_in_range(spark, data_dir)
+    out = f"{S.new_run_dir(spark, 'exported-schema')}/events"
+    run_export(spark, sessions, out, as_of_ms)
+    return read_exported_events(spark, out)
+
+
 def _job_events(spark: SparkSession, data_dir: str):
     sessions, as_of_ms = sessions_in_range(spark, data_dir, fields=JOB_FIELDS)
     return ss.events_for_jobs(ss.exported_events(sessions), as_of_ms), as_of_ms

@@ -34,23 +34,11 @@ THRESHOLD, SEED = 0.1, 42
 
 # ----------------------------------------------------------------- the job
 
-def run_item_neighbors(spark: SparkSession, lines: DataFrame, store: str, neighbor_out: str,
-                       as_of=None, days_init: int = DAYS_INIT, days_end: int = DAYS_END,
-                       force: str = "no", w_browse: float = W_BROWSE,
-                       w_purchase: float = W_PURCHASE, decay: float = DECAY,
-                       threshold: float | None = None, seed: int = SEED,
-                       users_matrix_out: str | None = None, min_items: int = MIN_ITEMS,
-                       max_items: int = MAX_ITEMS) -> DataFrame:
-    """Refresh the daily partials, compute neighbour lists and publish them.
-
-    ``threshold`` None (or <= 1e-6) is exact cosine; otherwise DIMSUM sampling.
-    Returns the published lists, read back from ``neighbor_out``.
-    """
-    present = filed_days(lines)
-    as_of_ms = resolve_as_of(lines, as_of, present)
-    rf.refresh_user_scores(spark, lines, store, as_of_ms, days_init, days_end, force, present)
-    matrix = rf.scored_matrix_from_store(spark, store, as_of_ms, days_init, days_end,
-                                         w_browse, w_purchase, decay)
+def publish_neighbors(spark: SparkSession, matrix: DataFrame, neighbor_out: str, threshold: float | None = None,
+                      seed: int = SEED, users_matrix_out: str | None = None, min_items: int = MIN_ITEMS,
+                      max_items: int = MAX_ITEMS) -> DataFrame:
+    """Write the neighbour lists of a merged user-item matrix and, if wanted, the
+    vectors of its kept users. Returns the lists, read back from ``neighbor_out``."""
     kept = sc.keep_active_users(matrix, min_items, max_items)
     if users_matrix_out:
         # Two outputs read the kept matrix; a reliable checkpoint in the shared
@@ -75,6 +63,26 @@ def run_item_neighbors(spark: SparkSession, lines: DataFrame, store: str, neighb
     return spark.read.schema(NEIGHBOR_LISTS).json(neighbor_out)
 
 
+def run_item_neighbors(spark: SparkSession, lines: DataFrame, store: str, neighbor_out: str,
+                       as_of=None, days_init: int = DAYS_INIT, days_end: int = DAYS_END,
+                       force: str = "no", w_browse: float = W_BROWSE,
+                       w_purchase: float = W_PURCHASE, decay: float = DECAY,
+                       threshold: float | None = None, seed: int = SEED,
+                       users_matrix_out: str | None = None, min_items: int = MIN_ITEMS,
+                       max_items: int = MAX_ITEMS) -> DataFrame:
+    """Refresh the daily partials, compute neighbour lists and publish them.
+
+    ``threshold`` None (or <= 1e-6) is exact cosine; otherwise DIMSUM sampling.
+    Returns the published lists, read back from ``neighbor_out``.
+    """
+    present = filed_days(lines)
+    as_of_ms = resolve_as_of(lines, as_of, present)
+    rf.refresh_user_scores(spark, lines, store, as_of_ms, days_init, days_end, force, present)
+    matrix = rf.scored_matrix_from_store(spark, store, as_of_ms, days_init, days_end,
+                                         w_browse, w_purchase, decay)
+    return publish_neighbors(spark, matrix, neighbor_out, threshold, seed, users_matrix_out, min_items, max_items)
+
+
 def _run_job(spark: SparkSession, data_dir: str, threshold: float | None) -> DataFrame:
     run = S.new_run_dir(spark, "item-neighbors")
     return run_item_neighbors(spark, read_event_lines(spark, data_dir), f"{run}/partials",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from covisit import session as S
 from covisit.functions import events as E
 from covisit.operators import events as ev
+from covisit.operators.baskets import order_items, pair_lift
 from covisit.plans import refresh as rf
 from covisit.schemas import TOP_SELLERS
 from covisit.sources import sinks
@@ -34,6 +35,17 @@ def rank_sellers(units: DataFrame, units_col: str = "units") -> DataFrame:
             .orderBy(F.desc("value"), F.asc("item_key")))
 
 
+def publish_ranking(spark: SparkSession, units: DataFrame, out: str) -> DataFrame:
+    """Rank units per item and write the ranking. Returns it, read back in rank order."""
+    ranking = rank_sellers(units)
+    obs = Observation("top_sellers")
+    sinks.write_json_gz(ranking.observe(obs, F.count(F.lit(1)).alias("items"),
+                                        F.sum("value").alias("units")), out)
+    log.info("published top sellers: %s", obs.get)
+    return (spark.read.schema(TOP_SELLERS).json(out)
+            .orderBy(F.desc("value"), F.asc("item_key")))
+
+
 def run_top_sellers(spark: SparkSession, lines: DataFrame, store: str, out: str, as_of=None,
                     days_init: int = DAYS_INIT, days_end: int = DAYS_END,
                     force: str = "no") -> DataFrame:
@@ -42,13 +54,7 @@ def run_top_sellers(spark: SparkSession, lines: DataFrame, store: str, out: str,
     present = filed_days(lines)
     as_of_ms = resolve_as_of(lines, as_of, present)
     rf.refresh_units(spark, lines, store, as_of_ms, days_init, days_end, force, present)
-    ranking = rank_sellers(rf.units_from_store(spark, store, as_of_ms, days_init, days_end))
-    obs = Observation("top_sellers")
-    sinks.write_json_gz(ranking.observe(obs, F.count(F.lit(1)).alias("items"),
-                                        F.sum("value").alias("units")), out)
-    log.info("published top sellers: %s", obs.get)
-    return (spark.read.schema(TOP_SELLERS).json(out)
-            .orderBy(F.desc("value"), F.asc("item_key")))
+    return publish_ranking(spark, rf.units_from_store(spark, store, as_of_ms, days_init, days_end), out)
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +147,12 @@ def day_range_lines(spark: SparkSession, data_dir: str, as_of=None, days_init: i
         F.concat(F.lit("no input for day "), F.col("dt").cast("string"))).cast("boolean")).otherwise(True)
     return (days.join(counts, "dt", "left").where(checked)
             .select("dt", "lines", day_label(F.col("dt")).alias("label")))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items bought in the same order, from all valid orders: item_a, item_b, orders,
+    orders_a, orders_b, lift. Lines that were sent again and repeated products count
+    once, as an order is known by its id. No pair is dropped for being rare."""
+    S.shared_dir(spark)
+    valid = ev.valid_events(ev.typed_lines(read_event_lines(spark, data_dir)))
+    return pair_lift(order_items(ev.order_interactions(valid)).checkpoint())

@@ -79,6 +79,22 @@ PRICE = T.StructType([
     T.StructField("previous", T.DoubleType()),
 ])
 
+_IDENTIFIER = "struct<value: string, type: string>"
+_PATHS = "array<struct<name: string, slug: string>>"
+_PRODUCT = ("brand: struct<name: string>, price: struct<current: double, previous: double>, group_id: string, "
+            f"skus: array<string>, main_category_path: {_PATHS}")
+
+# The files of the session export, with their folders' columns dt and kind.
+EXPORTED_EVENTS = (
+    "event struct<schema_version: bigint, user: struct<gender: string>, "
+    f"identifiers: struct<bid: {_IDENTIFIER}, customer_user_id: {_IDENTIFIER}, djUCID: {_IDENTIFIER}>, "
+    "device: struct<client: string, os: string, origin: string>, "
+    "source: struct<tracker: string, url: string, url_referrer: string>, "
+    "created_at: bigint, local_timestamp: bigint, type: string, "
+    f"details: struct<product: struct<title: string, {_PRODUCT}, categories: {_PATHS}, url: string, images: array<string>>, "
+    f"order_id: string, products: array<struct<{_PRODUCT}>>, quantities: array<bigint>, query: string, query_type: string>>, "
+    "created_at bigint, dt date, kind string")
+
 # Nested web-analytics sessions as stored: one row per session and shard day.
 WEB_SESSIONS = T.StructType([
     T.StructField("fullvisitorid", T.StringType()),

@@ -50,9 +50,20 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("fv").cast("string"), F.col("sku").cast("string"), F.col("score").cast("float"))
 
 
+# Stands for a missing value while files are parsed, so that an empty field (missing) can be
+# told from a quoted empty text. No text holds it: it has a null character.
+MISSING = "\0missing"
+
+
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings from (gzip) CSV with a header ``fv,sku,score``."""
-    return spark.read.csv(path, header=True, schema=RATINGS)
+    """Ratings from (gzip) CSV files, each with the header ``fv,sku,score``.
+
+    Texts are kept as written, with outer white space, quotes (doubled inside quotes),
+    commas, backslashes and line breaks. An empty field is null, ``""`` an empty text."""
+    return (spark.read.schema(RATINGS)
+            .options(header=True, multiLine=True, quote='"', escape='"', nullValue=MISSING, emptyValue="",
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST")
+            .csv(path))
 
 
 def to_date(value) -> dt.date:
@@ -121,7 +132,3 @@ def in_range(df: DataFrame, lo: dt.date, hi: dt.date, col: str = "dt") -> DataFr
 
 def day_label(day_col, fmt: str = "yyyy-MM-dd"):
     return F.date_format(day_col, fmt)
-
-
-def is_midnight(as_of_ms: int) -> bool:
-    return as_of_ms % MS_PER_DAY == 0

@@ -127,3 +127,20 @@ def test_jobs_on_exported_lines_match_the_session_reports(spark, sf001, scratch)
     ranking = run_top_sellers(spark, lines, f"{scratch}/p2", f"{scratch}/top", as_of=as_of_ms)
     assert [tuple(r) for r in ranking.collect()] == \
         [tuple(r) for r in export.top_sellers_from_sessions(spark, sf001).collect()]
+
+
+def test_views_belong_to_the_latest_search_before_them(spark):
+    def hit(path=None, action=None, skus=None):
+        return {"page": {"pagePath": path}, "ecommerceaction": {"action_type": action},
+                "product": None if skus is None else [{"productSKU": s} for s in skus]}
+    hits = [hit("/p", "2", ["early"]), hit("/?q=red"), hit("/p", "2", ["A"]), hit("/p", "3", ["cart"]),
+            hit("/?q=blue", "2", ["A"]), hit("/p", "2", [None]), hit("/p", "2", []), hit("/p", "2"), hit("/p", "2", ["B"]),
+            hit("/?q=red&page=2"), hit("/?q=red")]
+    schema = ("fullvisitorid string, hits array<struct<page: struct<pagePath: string>, "
+              "ecommerceaction: struct<action_type: string>, product: array<struct<productSKU: string>>>>")
+    visits = [("u", hits), ("u", hits), ("v", [hit("/?q=red"), hit("/p", "2", ["A"])]), ("w", [])]
+    got = ss.search_term_products(spark.createDataFrame(visits, schema))
+    assert {tuple(r) for r in got.collect()} == {("red", "A", 5, 2, 5), ("blue", "B", 2, 1, 2)}
+    several = spark.createDataFrame([("u", [hit("/p", "2", ["A", "B"])])], schema)
+    with pytest.raises(PySparkException, match="lists 2 products"):
+        ss.search_term_products(several).count()

@@ -41,6 +41,20 @@ def test_csv_ratings(spark, scratch):
     assert rows == {("u", "a", 1.5), ("u", None, 2.0), ("v", "b", None)}
 
 
+# Texts made up for the test: all that CSV files often lose.
+ODD_TEXTS = ["", " ", " both ends ", "007", "a,b", 'say "hi"', '"', "back\\slash", "\\", "two\nlines", "win\r\ndows", "old\rmac", "é漢😀",
+             "#no comment", "null", "\\N", "tab\t", "NaN", "fv,sku,score"]
+
+
+def test_csv_texts_are_kept(spark, scratch):
+    rows = [(text, other, float(k)) for k, text in enumerate(ODD_TEXTS) for other in (text, None)]
+    quoted = lambda text: "" if text is None else '"' + text.replace('"', '""') + '"'
+    for part in range(2):
+        with gzip.open(os.path.join(scratch, f"{part}.csv.gz"), "wt", encoding="utf-8", newline="") as f:
+            f.write("fv,sku,score\n" + "".join(f"{quoted(a)},{quoted(b)},{c}\n" for a, b, c in rows[part::2]))
+    assert sorted(map(repr, map(tuple, read_ratings_csv(spark, scratch).collect()))) == sorted(map(repr, rows))
+
+
 def test_parameterised_sql_and_preview(spark):
     df = spark.createDataFrame([("u", "a", 1.0), ("v", "a", 2.0), ("w", "b", 3.0)],
                                "fv string, sku string, score float")
