@@ -15,7 +15,10 @@ CHUNK_BYTES = 2 << 20
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str,
                 limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``limit`` bytes of the
-    text column (a longer text stands alone). Null texts become empty."""
+    text column (a longer text stands alone). Null texts become empty.
+
+    Worker processes outlive their tasks, so memory that Arrow keeps for reuse is given
+    back after each batch."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         text = pc.fill_null(batch.column(at), "")
@@ -26,6 +29,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(start, stop - start)
             start, done = stop, int(ends[stop - 1])
+        del batch, text, ends
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
