@@ -15,6 +15,7 @@ from covisit.functions import text as TX
 from covisit.functions.events import ORDER, VIEW, size_or_zero
 
 VIEW_ACTION = "2"
+CART_ACTION = "3"
 PURCHASE_ACTION = "6"
 SEARCH = "search"
 
@@ -247,3 +248,25 @@ def search_term_products(sessions: DataFrame) -> DataFrame:
               .groupBy("query", "sku").agg(F.sum("n").alias("views"), F.count("*").alias("visitors")))
     searches = F.max(F.when(F.col("sku").isNull(), F.col("views"))).over(Window.partitionBy("query"))
     return counts.withColumn("searches", searches).where(F.col("sku").isNotNull())
+
+
+def abandoned_carts(sessions: DataFrame) -> DataFrame:
+    """Items put into the cart and not bought since, in whatever session and size:
+    fullvisitorid, item_key, last_added_ms, skus (added at that moment)."""
+    hits = sessions.select("fullvisitorid", "visitstarttime", F.explode("hits").alias("h")).where(
+        action().isin(CART_ACTION, PURCHASE_ACTION))
+    moment = F.col("visitstarttime") * 1000 + F.coalesce("h.time", F.lit(0))
+    lines = (hits.select("fullvisitorid", action().alias("action"), moment.alias("ms"), F.explode("h.product.productSKU").alias("sku"))
+             .where(F.col("sku").isNotNull()).withColumn("item_key", F.coalesce(TX.sku_group(F.col("sku")), "sku")))
+    # First per SKU, so that repeated hits are no longer rows when an item's SKUs meet.
+    of_sku = lines.groupBy("fullvisitorid", "item_key", "sku").agg(
+        F.max(F.when(F.col("action") == CART_ACTION, F.col("ms"))).alias("added"),
+        F.max(F.when(F.col("action") == PURCHASE_ACTION, F.col("ms"))).alias("bought"))
+    of_item = of_sku.groupBy("fullvisitorid", "item_key").agg(
+        F.max("added").alias("last_added_ms"), F.max("bought").alias("bought"),
+        F.collect_list(F.struct("sku", "added")).alias("found"))
+    latest = F.filter("found", lambda x: x["added"] == F.col("last_added_ms"))
+    return (of_item.where(F.col("last_added_ms").isNotNull()
+                          & (F.col("bought").isNull() | (F.col("bought") < F.col("last_added_ms"))))
+            .select("fullvisitorid", "item_key", "last_added_ms",
+                    F.array_sort(F.transform(latest, lambda x: x["sku"])).alias("skus")))

@@ -818,6 +818,77 @@ found AS (
 SELECT * FROM found
 """
 
+_CATALOG = r"""
+views AS (
+  SELECT view_item AS item_key, local_ms, dt, line FROM valid WHERE event_type = 'productview' AND view_item IS NOT NULL
+),
+latest AS (
+  SELECT item_key, local_ms AS last_seen_ms, json_extract(line, '$.event.details.product') AS p,
+         min(local_ms) OVER (PARTITION BY item_key) AS first_seen_ms
+  FROM views QUALIFY row_number() OVER (PARTITION BY item_key ORDER BY local_ms DESC, dt DESC, line DESC) = 1
+),
+catalog AS (
+  SELECT item_key, p ->> '$.title' AS title, p ->> '$.brand.name' AS brand,
+         CASE WHEN json_type(p, '$.price.current') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+              THEN CAST(p ->> '$.price.current' AS DOUBLE) END AS price,
+         p ->> '$.url' AS url, p ->> '$.images[0]' AS image,
+         CASE WHEN json_type(p, '$.main_category_path') = 'ARRAY'
+              THEN CAST(p ->> '$.main_category_path[*].name' AS VARCHAR[]) END AS category,
+         first_seen_ms, last_seen_ms
+  FROM latest
+)
+"""
+
+PRODUCT_CATALOG = "WITH " + _TYPED + "," + _CATALOG + r"""
+SELECT * FROM catalog
+"""
+
+PRODUCT_PAGE_FEED = _NEIGHBOR + "," + _SALES + "," + _CATALOG + r"""
+, near AS (
+  SELECT item_a AS page_key, item_b AS item_key, cosine FROM cosines
+  UNION ALL SELECT item_b, item_a, cosine FROM cosines
+),
+units AS (
+  SELECT item_key, sum(quantity) AS units FROM sold, run
+  WHERE dt BETWEEN run.as_of_day - 7 AND run.as_of_day - 3 GROUP BY item_key
+),
+candidates AS (
+  SELECT page_key, item_key, 'neighbor' AS source, round(cosine, 6) AS score FROM near
+  UNION ALL
+  SELECT c.item_key, u.item_key, 'top_seller', u.units FROM catalog c, units u
+  WHERE c.item_key <> u.item_key AND (c.item_key, u.item_key) NOT IN (SELECT (page_key, item_key) FROM near)
+)
+SELECT page_key, CAST(row_number() OVER (PARTITION BY page_key ORDER BY source, score DESC, item_key) AS INTEGER) AS rank,
+       item_key, source, f.title, f.price, f.url
+FROM candidates JOIN catalog f USING (item_key) WHERE page_key IN (SELECT item_key FROM catalog)
+QUALIFY rank <= 10
+"""
+
+BOUGHT_AFTER_VIEWING = "WITH " + _TYPED + "," + _RUN + "," + _ENTRIES + r"""
+, viewed AS (SELECT usr, item_key, local_ms FROM entries WHERE w = 0.5),
+viewers AS (SELECT item_key, count(DISTINCT usr) AS viewers FROM viewed GROUP BY item_key)
+SELECT v.item_key AS viewed_key, o.item_key AS ordered_key, count(DISTINCT v.usr) AS buyers, n.viewers,
+       count(DISTINCT v.usr) / n.viewers AS share
+FROM viewed v JOIN order_lines o ON o.usr = v.usr AND o.local_ms > v.local_ms AND o.local_ms <= v.local_ms + 7 * 86400000
+JOIN viewers n ON n.item_key = v.item_key
+GROUP BY v.item_key, o.item_key, n.viewers
+"""
+
+ABANDONED_CARTS = r"""
+WITH h AS (
+  SELECT fullvisitorid, visitstarttime * 1000 + coalesce(hit.time, 0) AS ms, hit.ecommerceaction.action_type AS action,
+         p.productSKU AS sku,
+         coalesce(CASE WHEN regexp_matches(sku, '-[0-9]') THEN regexp_extract(sku, '(.*)-[0-9]+', 1) END, sku) AS item_key
+  FROM (SELECT fullvisitorid, visitstarttime, unnest(hits) AS hit FROM web_sessions), unnest(hit.product) AS u(p)
+  WHERE p.productSKU IS NOT NULL
+),
+added AS (SELECT *, max(ms) OVER (PARTITION BY fullvisitorid, item_key) AS last FROM h WHERE action = '3')
+SELECT fullvisitorid, item_key, last AS last_added_ms, list_sort(list(DISTINCT sku)) AS skus
+FROM added a WHERE ms = last AND NOT EXISTS (
+  SELECT 1 FROM h b WHERE b.action = '6' AND b.fullvisitorid = a.fullvisitorid AND b.item_key = a.item_key AND b.ms >= a.last)
+GROUP BY ALL
+"""
+
 
 # Query name -> reference SQL.
 BY_QUERY = {
@@ -881,4 +952,8 @@ BY_QUERY = {
     "bought_together": BOUGHT_TOGETHER,
     "search_term_products": SEARCH_TERM_PRODUCTS,
     "exported_event_schema": EXPORTED_EVENT_SCHEMA,
+    "product_catalog": PRODUCT_CATALOG,
+    "product_page_feed": PRODUCT_PAGE_FEED,
+    "bought_after_viewing": BOUGHT_AFTER_VIEWING,
+    "abandoned_carts": ABANDONED_CARTS,
 }

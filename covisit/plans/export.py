@@ -46,6 +46,7 @@ VIEW_FIELDS = _KEYS + [_ACTION, _PATH, _SKU, _QTY, "hits.referer", "hits.product
 ORDER_FIELDS = _KEYS + [_ACTION, _SKU, _QTY, "hits.transaction.transactionId",
                         "hits.product.productPrice"]
 SKU_FIELDS = _KEYS + [_ACTION, _SKU]
+CART_FIELDS = ["fullvisitorid", "visitstarttime", "hits.time", _ACTION, _SKU]
 CATEGORY_FIELDS = _KEYS + [_ACTION, "hits.product.v2productCategory"]
 JOB_FIELDS = _KEYS + [_ACTION, _PATH, _SKU, _QTY, "hits.transaction.transactionId"]
 
@@ -211,6 +212,12 @@ def search_term_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.search_term_products(read_web_sessions(spark, data_dir, SEARCHED_FIELDS))
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products for reminders, over all sessions: what each visitor put into the cart and never
+    bought afterwards."""
+    return ss.abandoned_carts(read_web_sessions(spark, data_dir, CART_FIELDS))
+
+
 def read_exported_events(spark: SparkSession, path: str) -> DataFrame:
     """Files written by :func:`run_export` as flat rows, one per event. Fields that an event
     of its kind doesn't have are null."""

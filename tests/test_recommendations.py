@@ -74,3 +74,29 @@ def test_long_orders_are_paired_in_blocks(spark, block_items):
     expected = Counter(pair for found in orders.values() for pair in combinations(sorted(found), 2))
     assert Counter(tuple(r) for r in basket_pairs(items, block_items).collect()) == expected
     assert pair_lift(items, block_items).where("orders > least(orders_a, orders_b)").count() == 0
+
+
+def test_coverage_by_hand(spark, scratch):
+    """Five days give one range. A and B are neighbours of each other and of the ordered C;
+    D was viewed by a visitor of a single item."""
+    days = [dt.date(2026, 11, n) for n in range(1, 6)]
+    ts = to_epoch_ms("2026-11-03T12:00:00")
+    rows = [(d, line(user="", item="-")) for d in days]
+    rows += [(days[0], line(user="u", item="A", ts=ts)), (days[4], line(user="u", item="B", ts=ts)), (days[4], order("u", ["C"], ts)),
+             (days[2], line(user="v", item="D", ts=ts)), (days[2], line(user="v", item="D", ts=ts))]
+    lines_df(spark, rows).write.parquet(f"{scratch}/event_lines.parquet")
+    (row,) = rc.neighbor_list_coverage(spark, scratch).collect()
+    lengths = [(0, 1), (2, 2)]
+    assert tuple(row) == (days[4], 3, 2, pytest.approx(2 / 3), lengths, 2, pytest.approx(2 / 3), lengths)
+
+
+def test_coverage_agrees_with_the_nightly_job(spark, sf001):
+    """The last range is that of the default run, whose lists are computed on their own."""
+    from covisit.plans import neighbors
+    last = max(rc.neighbor_list_coverage(spark, sf001).where("range_end = '2026-11-28'").collect())
+    viewed = neighbors.item_view_conversion(spark, sf001).where("views > 0")
+    for lists, found in ((neighbors.item_neighbors(spark, sf001), last.exact_lengths),
+                         (neighbors.item_neighbors_sampled(spark, sf001), last.sampled_lengths)):
+        sizes = viewed.join(lists, "item_key", "left").selectExpr("coalesce(size(similarity_items), 0) n").groupBy("n").count()
+        assert sorted(map(tuple, sizes.collect())) == [tuple(x) for x in found]
+    assert last.viewed_items == viewed.count()

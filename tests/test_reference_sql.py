@@ -2,10 +2,10 @@
 
 import pytest
 
-from covisit.plans import duckdb_sql, export, neighbors, ratings, recommendations, sales, streams
+from covisit.plans import duckdb_sql, export, neighbors, products, ratings, recommendations, sales, streams
 from tests.compare import diff, duckdb_rows
 
-MODULES = (neighbors, sales, export, ratings, recommendations, streams)
+MODULES = (neighbors, sales, export, products, ratings, recommendations, streams)
 
 
 def query_function(name):
