@@ -179,7 +179,7 @@ def redact_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     becomes ``<term>``. Of spans that overlap, the first one names the whole. A
     text without any is left as it is, also if it is null."""
     spans = (find_personal_data(documents, id_col, text_col, **options).where("size(spans) > 0")
-             .groupBy("row_key").agg(F.first("spans").alias("found spans")))
+             .groupBy(F.col("row_key").alias("key of spans")).agg(F.first("spans").alias("found spans")))
     names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
     text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
@@ -195,7 +195,7 @@ def redact_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
         F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
     key = F.col("key of row")
     return (documents.withColumn("key of row", row_key(id_col, text_col))
-            .join(spans, key == F.col("row_key"), "left")
+            .join(spans, key == F.col("key of spans"), "left")
             .select(*[F.coalesce(redacted, text).alias(c) if c == text_col else documents[c]
                       for c in documents.columns]))
 

@@ -205,3 +205,10 @@ def test_empty_tables(spark):
     for result in (group_similar_documents(empty), remove_repeated_text(empty), mix_documents(empty),
                    pack_documents(empty, tokenizer_path()), redact_documents(empty)):
         assert result.count() == 0
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    """The address is made up for the test."""
+    columns = ["doc_id", "text", "row_key", "term_key", "found", "spans"]
+    table = spark.createDataFrame([(1, "write to a.b@example.org", 5, 6, 7, 8), (2, None, 5, 6, 7, 8)], columns)
+    assert sorted(map(tuple, redact_documents(table).collect())) == [(1, "write to <email>", 5, 6, 7, 8), (2, None, 5, 6, 7, 8)]
