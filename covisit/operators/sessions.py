@@ -155,21 +155,6 @@ def exported_events(sessions: DataFrame, *keep: str) -> DataFrame:
                        F.explode(kinds).alias("kind"))
 
 
-def events_summary(events: DataFrame) -> DataFrame:
-    """Flat view of :func:`exported_events`: dt, kind, user, url, item_key,
-    order_id, query, n_products."""
-    is_view = F.col("kind") == F.lit(VIEW)
-    is_order = F.col("kind") == F.lit(ORDER)
-    is_search = F.col("kind") == F.lit(SEARCH)
-    return events.select(
-        "dt", "kind", F.col("fullvisitorid").alias("user"), F.col("h.page.pagePath").alias("url"),
-        F.when(is_view, view_product().getField("productSKU")).alias("item_key"),
-        F.when(is_order, F.col("h.transaction.transactionId")).alias("order_id"),
-        F.when(is_search, F.expr(TX.search_term_sql("h.page.pagePath"))).alias("query"),
-        F.when(is_search, F.lit(0)).otherwise(size_or_zero(F.col("h.product"))).cast("int")
-        .alias("n_products"))
-
-
 def events_for_jobs(events: DataFrame, exported_at_ms: int) -> DataFrame:
     """Exported views and orders in the typed-event shape the jobs read:
     dt, user, event_type, local_ms, view_item, products, quantities. Every

@@ -146,7 +146,17 @@ def run_export(spark: SparkSession, sessions: DataFrame, out: str, exported_at_m
                                 partition_by=["dt", "kind"])
         records = spark.table(staging_table).select("dt", "kind", "event", "created_at")
     sinks.write_json_gz(records, out, partition_by=["dt", "kind"])
-    return ss.events_summary(events)
+    return records_summary(records)
+
+
+def records_summary(records: DataFrame) -> DataFrame:
+    """Flat view of exported events: dt, kind, user, url, item_key, order_id, query, n_products."""
+    products = F.when(F.col("kind") == VIEW, F.size("event.details.product.skus")).when(
+        F.col("kind") == ORDER, F.size("event.details.products")).otherwise(0)
+    return records.select(
+        "dt", "kind", F.col("event.identifiers.djUCID.value").alias("user"), "event.source.url",
+        F.col("event.details.product.group_id").alias("item_key"), "event.details.order_id", "event.details.query",
+        products.cast("int").alias("n_products"))
 
 
 # ------------------------------------------------------------------ queries
@@ -181,13 +191,15 @@ def export_search_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.export_search_events(sessions_in_range(spark, data_dir, fields=SEARCH_FIELDS)[0])
 
 
-def sessions_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_to_events(spark: SparkSession, data_dir: str,
+                       staging_table: str = "exported_events_staging") -> DataFrame:
     """Daily export over the default range: writes the events and a staging
-    table under a fresh run folder and returns one summary row per event."""
+    table under a fresh run folder and returns one summary row per event. Exports
+    that run at the same time need staging tables of different names."""
     sessions, as_of_ms = sessions_in_range(spark, data_dir)
     run = S.new_run_dir(spark, "export")
     return run_export(spark, sessions, f"{run}/events", as_of_ms,
-                      staging_table="exported_events_staging")
+                      staging_table=staging_table)
 
 
 def order_sku_groups(spark: SparkSession, data_dir: str) -> DataFrame:

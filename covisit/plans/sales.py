@@ -118,10 +118,10 @@ def trailing_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units per UTC event day (late-filed lines land on their own day)."""
-    sold = _sold(spark, data_dir).where(F.col("local_ms").isNotNull())
-    day = E.utc_day(F.col("local_ms"))
-    return (sold.groupBy(day.alias("event_day"), "item_key")
+    """Units per UTC event day (late-filed lines land on their own day). Orders whose clock
+    tells no day are left out."""
+    sold = _sold(spark, data_dir).withColumn("event_day", E.utc_day(F.col("local_ms"))).where("event_day IS NOT NULL")
+    return (sold.groupBy("event_day", "item_key")
             .agg(F.sum("quantity").alias("units")).where(F.col("units") > 0))
 
 

@@ -84,7 +84,7 @@ def test_search_terms(spark, odd):
                                          hit(3, "2", path="/?q=a/?q=b", products=[product("A-1")])])])
     got = sorted(r.query for r in ss.export_search_events(s).collect())
     assert got == ["Bolsa+Couro&page=2", "a/?q=b"]
-    kinds = sorted(r.kind for r in ss.events_summary(ss.exported_events(s)).collect())
+    kinds = sorted(r.kind for r in ss.exported_events(s).collect())
     assert kinds == ["productview", "productview", "search", "search"]
 
 
