@@ -27,6 +27,11 @@ from covisit.llm.tables import read_table, release_shuffles, stored
 from covisit.llm.text_arrays import MIX, mixed, text_bytes, text_chunks
 
 ANCHOR = 26  # bytes of an anchor; strings are at least that long
+# Anchors are told apart by 48 bits, which saves shuffled bytes; others with the same
+# bits are compared with them in vain.
+ANCHOR_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+# Places in a text have so many bits, with the length of a run; the text's mark is above.
+PLACE_BITS = 44
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -40,12 +45,12 @@ def hash_tables(data: np.ndarray, longest: int) -> dict[int, np.ndarray]:
     return tables
 
 
-def piece_hashes(tables: dict[int, np.ndarray], size: int) -> np.ndarray:
-    """Hashes of all pieces of ``size`` bytes, put together from the tables."""
+def piece_hashes(tables: dict[int, np.ndarray], size: int, places: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the pieces of ``size`` bytes at the given places, or at all."""
     count, at, total = len(tables[1]) - size + 1, 0, None
     for part in sorted(tables, reverse=True):
         while size - at >= part:
-            more = tables[part][at:at + count]
+            more = tables[part][at:at + count] if places is None else tables[part][places + at]
             total = more.copy() if total is None else mixed(total) * MIX + more
             at += part
     return total
@@ -53,13 +58,13 @@ def piece_hashes(tables: dict[int, np.ndarray], size: int) -> np.ndarray:
 
 def find_runs(text: pa.Array, length: int) -> dict[str, np.ndarray]:
     """Runs of strings of ``length`` bytes with one anchor: number of the text,
-    number of the run in it, first and last string, hashes of anchor and run."""
+    places of the first and last string in it, hashes of anchor and run."""
     data, offsets = text_bytes(text)
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return dict.fromkeys(("text", "run", "first", "last", "anchor", "whole"), none)
-    tables = hash_tables(data, length)
-    anchors, strings = piece_hashes(tables, ANCHOR), piece_hashes(tables, length)
+        return dict.fromkeys(("text", "first", "last", "anchor", "whole"), none)
+    tables = hash_tables(data, ANCHOR)
+    anchors = piece_hashes(tables, ANCHOR)
     low = np.uint64(32)
     least = (mixed(anchors) >> low << low) | np.arange(len(anchors), dtype=np.uint64)
     size, width = 1, length - ANCHOR + 1
@@ -77,18 +82,17 @@ def find_runs(text: pa.Array, length: int) -> dict[str, np.ndarray]:
     starts = np.flatnonzero(new)
     first, last = inside[starts], inside[np.append(starts[1:], len(inside)) - 1] if len(starts) else none
     place, owner = place[starts], owner[starts]
-    whole = mixed(mixed(strings[first]) + strings[last] * MIX
+    whole = mixed(mixed(piece_hashes(tables, length, first)) + piece_hashes(tables, length, last) * MIX
                   + ((place - first) * 4096 + last - first).astype(np.uint64))
-    run = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    return {"text": owner, "run": run, "first": first - offsets[owner], "last": last - offsets[owner],
-            "anchor": anchors[place].view(np.int64), "whole": whole.view(np.int64)}
+    return {"text": owner, "first": first - offsets[owner], "last": last - offsets[owner],
+            "anchor": (anchors[place] & ANCHOR_BITS).view(np.int64), "whole": whole.view(np.int64)}
 
 
 def _text_marks(text: pa.Array) -> np.ndarray:
     """16 bits of each text's checksum, high up in a long: rows with the same id
     and different texts keep their runs apart."""
     data, offsets = text_bytes(text)
-    return np.array([(crc32(data[a:b]) & 0xFFFF) << 40 for a, b in zip(offsets[:-1], offsets[1:])], np.int64)
+    return np.array([(crc32(data[a:b]) & 0xFFFF) << PLACE_BITS for a, b in zip(offsets[:-1], offsets[1:])], np.int64)
 
 
 def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,18 +155,20 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, lengt
 
 def _compare_runs(batches: Iterable[pa.RecordBatch], most_runs: int) -> Iterator[pa.RecordBatch]:
     """From runs sorted by anchor, hash and document: those that an earlier
-    document has too (compare 0), and those that differ from another run with
-    the same anchor and must be compared closely (1). Others are left out. An
-    anchor with more than ``most_runs`` to compare closely is given without document.
+    document has too (repeated), and those that differ from another run with the
+    same anchor and must be compared closely (close, with the anchor). Others are left
+    out. An anchor with more than ``most_runs`` to compare closely is given alone.
 
     Only the first document of the last run is kept from batch to batch."""
     held = np.zeros((4, 0), np.int64)  # first document's rows of the last run
     several = False  # whether its anchor has had another run
     given = 0  # runs of its anchor to compare closely
 
-    def rows(parts: list[np.ndarray], kind: int) -> pa.RecordBatch:
-        doc, run = parts
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(2 * run + kind)], ["doc", "found"])
+    def rows(doc: np.ndarray | None, repeated: np.ndarray | None, close: np.ndarray | None,
+             anchor: np.ndarray | None) -> pa.RecordBatch:
+        size = len(next(c for c in (doc, anchor) if c is not None))
+        return pa.RecordBatch.from_arrays([pa.nulls(size, pa.int64()) if c is None else pa.array(c)
+                                           for c in (doc, repeated, close, anchor)], ["doc", "repeated", "close", "anchor"])
 
     for batch in batches:
         if not len(batch):
@@ -175,18 +181,18 @@ def _compare_runs(batches: Iterable[pa.RecordBatch], most_runs: int) -> Iterator
         new[1:] = new_anchor[1:] | (whole[1:] != whole[:-1])
         earliest = doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
         repeated = doc > earliest
-        yield rows([doc[repeated], run[repeated]], 0)
+        yield rows(doc[repeated], run[repeated], None, None)
         which = np.cumsum(new_anchor) - 1
         many = np.bincount(which, weights=new) > 1
         many[0] |= several and old > 0
         close = ~repeated & many[which]
         if several:  # those held were given out before
             close[:old] = False
-        yield rows([doc[close], run[close]], 1)
+        yield rows(doc[close], None, run[close], anchor[close])
         counts = np.bincount(which, weights=close)
         counts[0] += given
         frequent = anchor[new_anchor][counts > most_runs]
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(frequent), pa.int64()), pa.array(frequent)], ["doc", "found"])
+        yield rows(None, None, None, frequent)
         given = counts[-1]
         last = np.flatnonzero(new)[-1]
         kept = last + np.flatnonzero(~repeated[last:])
@@ -206,7 +212,7 @@ def _sort_strings(length: int):
             within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             # A string whose hash stands alone here has no equal; only others are sorted.
             values = piece_hashes(hash_tables(data, length), length)[offsets[row] + within]
-            order = np.argsort(values, kind="stable")
+            order = np.argsort(values)
             same = values[order[1:]] == values[order[:-1]]
             paired = np.zeros(len(row), bool)
             paired[order[1:][same]] = paired[order[:-1][same]] = True
@@ -261,21 +267,22 @@ def remove_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col:
         for chunk in text_chunks(batches, "text"):
             found = find_runs(chunk.column("text"), length)
             marks, owner = _text_marks(chunk.column("text")), found["text"]
-            doc = chunk.column("doc").to_numpy()
-            yield pa.RecordBatch.from_pydict({"anchor": found["anchor"], "whole": found["whole"],
-                                              "doc": doc[owner], "run": marks[owner] + found["run"]})
+            doc, first = chunk.column("doc").to_numpy(), found["first"]
+            yield pa.RecordBatch.from_pydict({"anchor": found["anchor"], "whole": found["whole"], "doc": doc[owner],
+                                              "run": marks[owner] + first * most_strings + found["last"] - first})
 
     def pieces(batches: Iterable[pa.RecordBatch], spread: bool = False) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             text = chunk.column("text")
-            found, marks = find_runs(text, length), _text_marks(text)
+            marks = _text_marks(text)
             data, offsets = text_bytes(text)
-            wanted = _found(chunk.column("runs"), marks, 1)
-            keys = found["text"] * (1 << 40) + found["run"]
-            at = np.flatnonzero(np.isin(keys, wanted) & (np.isin(found["anchor"], frequent.value) == spread))
-            owner, first = found["text"][at], found["first"][at]
+            owner, run, mine = _found(chunk.column("runs"), marks)
+            anchor = chunk.column("anchors").flatten().to_numpy()[mine]
+            here = np.isin(anchor, frequent.value) == spread
+            owner, anchor = owner[here], anchor[here]
+            first, more = np.divmod(run[here], most_strings)
             if spread:
-                count = found["last"][at] - first + 1
+                count = more + 1
                 owner = np.repeat(owner, count)
                 first = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(owner))
                 for some in range(0, len(owner), 50_000):
@@ -285,24 +292,24 @@ def remove_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col:
                         "piece": pa.array(list(map(bytes, strings)), pa.binary()),
                         "doc": chunk.column("doc").to_numpy()[whose], "place": marks[whose] + place})
                 continue
-            starts, stops = offsets[owner] + first, offsets[owner] + found["last"][at] + length
+            starts, stops = offsets[owner] + first, offsets[owner] + first + more + length
             raw = data.tobytes()
             yield pa.RecordBatch.from_pydict({
-                "group": found["anchor"][at], "doc": chunk.column("doc").to_numpy()[owner], "mark": marks[owner],
+                "group": anchor, "doc": chunk.column("doc").to_numpy()[owner], "mark": marks[owner],
                 "first": first, "piece": pa.array([raw[a:b] for a, b in zip(starts.tolist(), stops.tolist())], pa.binary())})
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
             text = chunk.column("text")
-            found, marks = find_runs(text, length), _text_marks(text)
+            marks = _text_marks(text)
             data, offsets = text_bytes(text)
             edges = np.zeros(len(data) + 1, np.int64)
-            at = np.flatnonzero(np.isin(found["text"] * (1 << 40) + found["run"], _found(chunk.column("runs"), marks, 0)))
-            owner = found["text"][at]
-            np.add.at(edges, offsets[owner] + found["first"][at], 1)
-            np.add.at(edges, offsets[owner] + found["last"][at] + length, -1)
-            strings = _found(chunk.column("strings"), marks, None)
-            strings = offsets[strings >> 40] + (strings & ((1 << 40) - 1))
+            owner, run, _ = _found(chunk.column("repeated"), marks)
+            first, more = np.divmod(run, most_strings)
+            np.add.at(edges, offsets[owner] + first, 1)
+            np.add.at(edges, offsets[owner] + first + more + length, -1)
+            owner, place, _ = _found(chunk.column("strings"), marks)
+            strings = offsets[owner] + place
             np.add.at(edges, strings, 1)
             np.add.at(edges, strings + length, -1)
             gone = np.cumsum(edges[:-1]) > 0
@@ -315,16 +322,21 @@ def remove_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col:
             columns = list(zip(*rows))[:5 if keep_text else 4]
             yield pa.RecordBatch.from_arrays([chunk.column("doc"), *map(pa.array, columns)], names[:len(columns) + 1])
 
+    most_strings = length - ANCHOR + 1  # of one run
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     compared = (known.mapInArrow(runs, "anchor long, whole long, doc long, run long").repartition("anchor")
                 .sortWithinPartitions("anchor", "whole", "doc", "run")
-                .mapInArrow(lambda batches: _compare_runs(batches, most_runs), "doc long, found long"))
-    compared = stored(compared.groupBy(F.col("doc").alias("of")).agg(F.collect_list("found").alias("runs")), "runs")
+                .mapInArrow(lambda batches: _compare_runs(batches, most_runs),
+                            "doc long, repeated long, close long, anchor long"))
+    close = F.when(F.col("anchor").isNotNull(), F.struct(F.col("close").alias("run"), "anchor"))
+    compared = stored(compared.groupBy(F.col("doc").alias("of")).agg(
+        F.collect_list("repeated").alias("repeated"), F.collect_list(close).alias("close")), "runs")
     release_shuffles(source.sparkSession)
-    frequent = sorted({anchor for row in compared.where("of IS NULL").collect() for anchor in row["runs"]})
+    frequent = sorted({run["anchor"] for row in compared.where("of IS NULL").collect() for run in row["close"]})
     frequent = source.sparkSession.sparkContext.broadcast(np.array(frequent, np.int64))
-    close = compared.where(F.col("of").isNotNull() & F.exists("runs", lambda r: r % 2 == 1))
-    close = known.join(close, F.col("doc") == F.col("of")).select("doc", "text", "runs")
+    close = compared.where("of IS NOT NULL AND size(close) > 0").select(
+        "of", F.col("close.run").alias("runs"), F.col("close.anchor").alias("anchors"))
+    close = known.join(close, F.col("doc") == F.col("of")).drop("of")
     strings = (close.mapInArrow(pieces, "group long, doc long, mark long, first long, piece binary")
                .withColumns({"lo": F.lit(0), "hi": F.lit(0)})
                .repartition("group").sortWithinPartitions("group")
@@ -335,21 +347,20 @@ def remove_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col:
             .repartition("piece").sortWithinPartitions("piece", "doc").mapInArrow(_later_strings, "doc long, found long"))
     strings = stored(strings.groupBy(F.col("doc").alias("in")).agg(F.collect_list("found").alias("strings")), "strings")
     release_shuffles(source.sparkSession)
-    marked = (source.join(compared, F.col("doc") == F.col("of"), "left").join(strings, F.col("doc") == F.col("in"), "left")
-              .select("doc", "text", "runs", "strings"))
+    marked = (source.join(compared.drop("close"), F.col("doc") == F.col("of"), "left").join(strings, F.col("doc") == F.col("in"), "left")
+              .select("doc", "text", "repeated", "strings"))
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_text
     return marked.mapInArrow(remove, schema)
 
 
-def _found(lists: pa.Array, marks: np.ndarray, kind: int | None) -> np.ndarray:
-    """Numbers found for each text of a batch, with the number of the text from
-    bit 40 on. ``kind`` picks runs by their last bit."""
+def _found(lists: pa.Array, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers found for the texts of a batch: the text's row, the number without
+    its mark, and which of all listed numbers these are. Others belong to different
+    texts with the same id."""
     rows = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
     values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    if kind is not None:
-        rows, values = rows[values % 2 == kind], values[values % 2 == kind] >> 1
-    mine = values >> 40 << 40 == marks[rows]
-    return (values[mine] & ((1 << 40) - 1)) + (rows[mine] << 40)
+    mine = values >> PLACE_BITS << PLACE_BITS == marks[rows]
+    return rows[mine], values[mine] & ((1 << PLACE_BITS) - 1), mine
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:
