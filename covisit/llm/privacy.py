@@ -9,6 +9,8 @@ against the value's information content. Everything here is DataFrame operations
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ TERM = r"\p{L}{3,}+"
 # Code points on each side of a value in which terms that may disclose it are
 # looked for.
 CONTEXT = 60
+# Items of an array that are put together at once.
+BLOCK = 256
 
 
 def _is_valid(kind: str, value: Column) -> Column:
@@ -44,26 +48,51 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that Spark computes once, however often it stands there."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _in_blocks(values: Column) -> Column:
+    """An array cut into arrays of up to ``BLOCK`` items. Spark copies an array for
+    each item appended to it, so long ones are built from blocks."""
+    return _once(values, lambda v: F.transform(
+        F.filter(F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")), lambda b: b * BLOCK < F.size(v)),
+        lambda b: F.slice(v, b * BLOCK + 1, F.lit(BLOCK))))
+
+
+def _running(numbers: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number, all before it and ``start`` combined."""
+    def scan(values: Column, first: Column, total: Callable[[Column], Column]) -> Column:
+        state = F.struct(first.alias("at"), F.array().cast("array<int>").alias("done"))
+        return F.aggregate(values, state, lambda s, v: F.struct(
+            combine(s["at"], total(v)).alias("at"), F.array_append(s["done"], s["at"]).alias("done")),
+            lambda s: s["done"])
+
+    blocks = F.transform(_in_blocks(numbers), lambda block: F.struct(
+        block.alias("items"), F.aggregate(block, F.lit(0), combine).alias("total")))
+    return _once(blocks, lambda b: F.flatten(F.zip_with(
+        b, scan(b, start, lambda block: block["total"]),
+        lambda block, before: scan(block["items"], before, lambda v: v))))
+
+
 def _matches(text: Column, pattern: str | Column) -> Column:
     """Each match of a pattern with its place in code points and the text up to
     the match before and after it: array of (start, end, value, before, after)."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    pairs = F.zip_with(found, F.slice(between, 2, F.greatest(F.size(between) - 1, F.lit(0))),
-                       lambda value, after: F.struct(value.alias("value"), after.alias("after")))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
-    first = F.element_at(between, 1)
-    start = F.struct(F.length(first).alias("at"), first.alias("before"), empty.alias("done"))
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+                     F.split(text, pattern, -1).alias("between"))
 
-    def step(state: Column, pair: Column) -> Column:
-        end = state["at"] + F.length(pair["value"])
-        match = F.struct(state["at"].alias("start"), end.alias("end"), pair["value"].alias("value"),
-                         F.right(state["before"], F.lit(CONTEXT)).alias("before"),
-                         F.left(pair["after"], F.lit(CONTEXT)).alias("after"))
-        return F.struct((end + F.length(pair["after"])).alias("at"), pair["after"].alias("before"),
-                        F.array_append(state["done"], match).alias("done"))
+    def placed(p: Column) -> Column:
+        others = F.greatest(F.size(p["between"]) - 1, F.lit(0))
+        matches = F.arrays_zip(p["found"].alias("value"), F.slice(p["between"], F.lit(1), others).alias("before"),
+                               F.slice(p["between"], F.lit(2), others).alias("after"))
+        lengths = F.transform(matches, lambda m: F.length(m["value"]) + F.length(m["after"]))
+        starts = _running(lengths, F.length(F.element_at(p["between"], 1)), lambda x, y: x + y)
+        return F.zip_with(matches, starts, lambda m, start: F.struct(
+            start.alias("start"), (start + F.length(m["value"])).alias("end"), m["value"].alias("value"),
+            F.right(m["before"], F.lit(CONTEXT)).alias("before"), F.left(m["after"], F.lit(CONTEXT)).alias("after")))
 
-    return F.aggregate(pairs, start, step, lambda state: state["done"])
+    return _once(parts, placed)
 
 
 def _values_of(text: Column, kind: str) -> Column:
@@ -172,6 +201,26 @@ def _written(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
+def _redacted(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind; null without spans."""
+    names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
+    ends = F.transform(spans, lambda s: s["end"])
+    # ``at`` is where the text goes on after all spans before.
+    placed = F.zip_with(spans, _running(ends, F.lit(0), lambda x, y: F.greatest(x, y)), lambda s, at: F.struct(
+        at.alias("at"), s["start"].alias("start"), s["kind"].alias("kind")))
+
+    def write(block: Column) -> Column:
+        # Finding a place counts code points from the start, so each block has its own text.
+        first = F.element_at(block, 1)["at"]
+        part = F.substring(text, first + 1, F.greatest(F.element_at(block, -1)["start"] - first, F.lit(0)))
+        return _once(part, lambda own: F.array_join(F.transform(block, lambda s: F.when(
+            s["start"] >= s["at"], F.concat(F.substring(own, s["at"] - first + 1, s["start"] - s["at"]),
+                                            F.element_at(names, s["kind"] + 1))).otherwise("")), ""))
+
+    rest = F.substring(text, F.array_max(ends) + 1, F.length(text))
+    return F.concat(F.array_join(F.transform(_in_blocks(placed), write), ""), rest)
+
+
 def redact_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """All rows and columns, with personal data in the text replaced.
 
@@ -180,19 +229,8 @@ def redact_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     text without any is left as it is, also if it is null."""
     spans = (find_personal_data(documents, id_col, text_col, **options).where("size(spans) > 0")
              .groupBy(F.col("row_key").alias("key of spans")).agg(F.first("spans").alias("found spans")))
-    names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
     text = F.col(text_col)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        parts = F.array(F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                        F.element_at(names, span["kind"] + 1))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["parts"], parts)).otherwise(state["parts"]).alias("parts"))
-
-    redacted = F.aggregate("found spans", start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    redacted = _redacted(text, F.col("found spans"))
     key = F.col("key of row")
     return (documents.withColumn("key of row", row_key(id_col, text_col))
             .join(spans, key == F.col("key of spans"), "left")

@@ -212,3 +212,21 @@ def test_redaction_keeps_columns_of_any_name(spark):
     columns = ["doc_id", "text", "row_key", "term_key", "found", "spans"]
     table = spark.createDataFrame([(1, "write to a.b@example.org", 5, 6, 7, 8), (2, None, 5, 6, 7, 8)], columns)
     assert sorted(map(tuple, redact_documents(table).collect())) == [(1, "write to <email>", 5, 6, 7, 8), (2, None, 5, 6, 7, 8)]
+
+
+def test_texts_with_very_many_values(spark):
+    """Addresses and numbers are made up; a card number within a phone number overlaps it."""
+    parts = [("é", f"a{i}@b.example", "and", "+4111 1111 1111", "10.0.0.7", f"no {i}")[i * i % 6] for i in range(3000)]
+    texts = [" ".join(parts), "x@y.example", "+411111111111 4@b.example " * 256, "\n".join(f"a{i}@b.example" for i in range(60_000))]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact_documents(made).collect()}
+    for row in find_personal_data(made).collect():
+        text, at, expected = texts[row.id], 0, []
+        for span in row.spans:
+            if KINDS[span.kind] == "email":
+                assert "@" in text[span.start:span.end] and " " not in text[span.start:span.end]
+            if span.start >= at:
+                expected += [text[at:span.start], f"<{KINDS[span.kind]}>"]
+            at = max(at, span.end)
+        assert clean[row.id] == "".join(expected) + text[at:]
+    assert clean[3] == "\n".join(["<email>"] * 60_000)
