@@ -5,14 +5,15 @@ tags and classes from the root down are one node. A node matters as far as its
 presentation (the kinds of its children) and its content differ from page to
 page, measured by their entropy; branches that look and read the same everywhere
 are furniture. Menus and footers by tag are left out as well, and so are elements
-whose class says that they are adverts, comments and the like, unless they hold
-most of the page's text.
+whose class says that they are adverts, comments and the like, however long. Only
+one that holds the page's heading or article with most of its text is the page itself.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -49,16 +50,43 @@ FURNITURE_NAMES = frozenset("""aside form ad ads advert adverts advertisement ad
     widgets""".split())
 # Of these, names that parts of an article have too.
 ARTICLE_NAMES = frozenset("banner header menu notice notices widget widgets".split())
+# Names that say so also within an article, and as the first or last word of a name.
+SURE_NAMES = frozenset("""ad ads advert advertisement comment comments commentlist cookie newsletter promo sidebar
+    sponsored""".split())
+# Names that begin with these tell what an element has or is like, not what it is.
+STATES = frozenset("has is no not with without".split())
 # Text in an article counts so many times when parts of a page are weighed.
 ARTICLE_WEIGHT = 4
 NUMBERS = re.compile(r"[0-9]{3,}")
 
 
+@lru_cache(10_000)
+def named_furniture(tag: str, names: str, in_article: bool) -> bool:
+    """Whether tag and names (classes, ids and roles) say that an element is furniture."""
+    whole, words = {tag, *names.split()}, set()
+    for name in names.split():
+        parts = re.split("[-_]+", name)
+        if parts[0] not in STATES:
+            words |= {parts[0], parts[-1]}
+    if tag in ("html", "body"):
+        return False
+    if tag in MAIN_TAGS:  # of an article, or of a single comment
+        return not SURE_NAMES.isdisjoint(whole) or "comment" in words
+    if re.fullmatch("h[1-6]", tag):  # named after what they say
+        words.clear()
+    if tag not in BLOCKS:
+        return not SURE_NAMES.isdisjoint(whole | words)
+    if in_article:
+        return not (FURNITURE_NAMES - ARTICLE_NAMES).isdisjoint(whole) or not SURE_NAMES.isdisjoint(words)
+    return not FURNITURE_NAMES.isdisjoint(whole | words)
+
+
 class Element:
-    __slots__ = ("tag", "path", "out", "doubtful", "main", "children", "content", "size")
+    __slots__ = ("tag", "path", "out", "doubtful", "main", "core", "skipped", "children", "content", "size")
 
-    def __init__(self, tag: str, path: int, out: bool, doubtful: bool, main: bool):
+    def __init__(self, tag: str, path: int, out: bool, doubtful: bool, main: bool, core: bool, skipped: bool):
         self.tag, self.path, self.out, self.doubtful, self.main = tag, path, out, doubtful, main
+        self.core, self.skipped = core, skipped  # holds a heading or article; text is left out at once
         self.children = self.content = self.size = 0
 
 
@@ -69,7 +97,7 @@ def read_page(html: str) -> tuple[list[tuple], list[tuple]]:
     the root down, of the children's labels and of the text within, and the percent
     of the page's text that they hold, 100 in an article. Blocks are (text, paths
     from the root down, in furniture)."""
-    stack = [Element("", 0, False, False, False)]
+    stack = [Element("", 0, False, False, False, False, False)]
     nodes: list[Element] = []
     blocks: list[tuple] = []
     parts: list[str] = []
@@ -88,12 +116,14 @@ def read_page(html: str) -> tuple[list[tuple], list[tuple]]:
         element = stack.pop()
         nodes.append(element)
         stack[-1].size += element.size
+        stack[-1].core |= element.core
         if element.content:
             stack[-1].content = crc32(element.content.to_bytes(4, "little"), stack[-1].content)
 
     for token in TOKEN.finditer(html):
         if token["text"]:
-            parts.append(token["text"])
+            if not stack[-1].skipped:
+                parts.append(token["text"])
             continue
         tag = (token["tag"] or "").lower()
         if tag == "br":
@@ -128,18 +158,18 @@ def read_page(html: str) -> tuple[list[tuple], list[tuple]]:
         # Elements that differ only in a long number, as of a post, are one node.
         label = NUMBERS.sub("0", f"{tag} {names}").encode("utf-8", "replace")
         top.children = crc32(label, top.children)
-        named = FURNITURE_NAMES.intersection((tag, *names.split()))
-        if top.main:
-            named -= ARTICLE_NAMES
-        elif tag in MAIN_TAGS or tag in ("html", "body"):
-            named = frozenset()
-        stack.append(Element(tag, crc32(label, top.path), tag in FURNITURE_TAGS, bool(named), top.main or tag in MAIN_TAGS))
+        named = named_furniture(tag, names, top.main)
+        article = tag in MAIN_TAGS and not named
+        # An advert within a line; in program code, comments are part of the text.
+        skipped = top.skipped or named and tag not in BLOCKS and not any(e.tag in ("pre", "code") for e in stack)
+        stack.append(Element(tag, crc32(label, top.path), tag in FURNITURE_TAGS, named and tag in BLOCKS,
+                             top.main or article, article or tag == "h1", skipped))
     end_block()
     while len(stack) > 1:
         close()
     total = stack[0].size
     for element in nodes:
-        element.out |= element.doubtful and 2 * element.size <= total
+        element.out |= element.doubtful and not (element.core and 2 * element.size > total)
     return ([(e.path, e.children, e.content, 100 if e.main else 100 * e.size // max(1, total)) for e in nodes],
             [(text, [e.path for e in within], any(e.out for e in within)) for text, within in blocks])
 

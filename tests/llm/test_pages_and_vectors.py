@@ -3,7 +3,7 @@
 import numpy as np
 
 from covisit.llm.embedding_links import link_embeddings
-from covisit.llm.html_text import extract_main_text
+from covisit.llm.html_text import extract_main_text, main_text
 from covisit.llm.neighbor_graph import nearest_neighbours
 
 
@@ -35,6 +35,27 @@ def test_names_do_not_take_the_article_away(spark):
     assert all(body.format(i) in text for i, text in enumerate(texts_of(spark, [teaser.format(i) for i in range(3)])))
 
 
+def test_long_furniture_goes_by_name():
+    """Comments, forms and notices are made up; each is longer than the article."""
+    article, long = "<h1>Title</h1><p>A short text.</p>", "<p>Words that do not belong to it.</p>" * 20
+    around = ["section id='comments'", "ol class='comment-list'", "form", "div class='cookie-notice'", "div class='site-footer'",
+              "div class='sidebar-right'", "div class='comments-area'"]
+    for element in around:
+        other = f"<{element}>{long}</{element.split()[0]}>"
+        for page in (f"<article>{article}</article>{other}", f"<div>{article}</div>{other}"):
+            assert main_text(page, frozenset()) == "Title\n\nA short text.", page
+    single = f"<section id='comments'><article class='comment-body'>{long}</article></section>"
+    assert main_text(f"<main>{article}{single}</main>", frozenset()) == "Title\n\nA short text."
+    whole = f"<form id='page'><div class='ad'>{long}</div><h1>Title</h1><p>{'A long text. ' * 99}</p></form>"
+    assert main_text(whole, frozenset()).startswith("Title\n\nA long text.") and "belong" not in main_text(whole, frozenset())
+
+
+def test_adverts_within_a_line():
+    page = "<article><p>Before <span class='ad'>buy <b>this</b></span> after.</p><pre>x = 1 <span class='hljs-comment'># one</span></pre>"
+    assert main_text(page + "<h2 id='comments-on-results'>Comments</h2></article>", frozenset()) == (
+        "Before after.\n\nx = 1 # one\n\nComments")
+
+
 def test_small_sites_lose_what_their_pages_repeat(spark):
     page = "<div class=x9>Home News</div><div><h1>T{0}</h1><p>A text about {0} and nothing else.</div><div class=x8>All rights</div>"
     for count in (2, 3, 9):
