@@ -1,8 +1,9 @@
 """Token ids of whole texts through their distinct parts.
 
-A text is cut before every space that a visible character follows. Neither a
-byte-level tokenizer nor one of pieces joins text across such a place, so the ids
-of a text are those of its parts in order. Each distinct part of a chunk of texts
+A text is cut before every space that stands alone and has a visible character after
+it. Neither a byte-level tokenizer nor one of pieces joins text across such a place, so
+the ids of a text are those of its parts in order. Pieces may hold several spaces, so
+there is no cut within a run of them. Each distinct part of a chunk of texts
 is encoded once, which is several times faster than encoding running text.
 """
 
@@ -35,6 +36,7 @@ def spaced_parts(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     data, offsets = text_bytes(text)
     begins = np.zeros(len(data), bool)
     begins[:-1] = (data[:-1] == 32) & VISIBLE[data[1:]]
+    begins[1:] &= data[:-1] != 32
     filled = offsets[1:] > offsets[:-1]
     begins[offsets[1:][filled] - 1] = False
     begins[offsets[:-1][filled]] = True

@@ -182,6 +182,13 @@ def test_tokenizer_alignment(spark, documents, monkeypatch, frequent):
     assert sorted(got) == sorted(plain_alignment(rows))
 
 
+def test_alignment_of_several_spaces(spark):
+    """Tokens may hold several spaces, also before a word and at the start of a text."""
+    rows = [(k, text) for k, text in enumerate([" o", " 3", "x  3", "a   b  \n  c", "  two", " 😀  é", "one two"])]
+    got = align_tokenizers(spark.createDataFrame(rows, "doc_id long, text string"), BYTES, PIECES).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_alignment(rows))
+
+
 def test_empty_tables_and_null_ids(spark, nothing):
     assert pack_whole_documents(nothing, BYTES).count() == 0
     assert fill_in_middle(nothing).count() == 0
