@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.llm.tables import stored
@@ -14,6 +15,32 @@ from covisit.llm.tables import stored
 # Most rows of one part of a group; a task compares two parts at a time.
 PART_ROWS = 2000
 
+# Bits of one row that Spark's bitmap functions return, and the most bits of a table.
+BITMAP_BITS, MOST_BITS = 1 << 15, 1 << 30
+
+
+def may_contain(keys: DataFrame, key: str, value: str) -> Column:
+    """Whether the column ``value`` may be among the long numbers in ``keys``: true for
+    all that are and for about one in 16 of the others.
+
+    A join with few keys then shuffles few rows of a wide table. The keys are told to
+    all tasks as one bit each, in a table of up to 4 bytes a key."""
+    bits = min(MOST_BITS, max(BITMAP_BITS, 1 << (16 * keys.count()).bit_length()))
+    place = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("row")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    table = np.zeros((bits // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in rows:
+        table[row["row"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    @F.pandas_udf("boolean")
+    def taken(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return taken(F.pmod(F.xxhash64(value), F.lit(bits)))
+
 
 def in_tiles(rows: DataFrame, keys: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """Bring the rows of each group together, so that any two meet in some task.

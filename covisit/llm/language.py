@@ -31,19 +31,30 @@ REMEMBERED_WORDS = 150_000
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams: an array over languages for each."""
+    """Log frequencies of words and n-grams: one table with a row for each, over
+    languages, and the row of each key. Every worker process holds the model, so its
+    numbers are kept together."""
 
     def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
-        self.languages, self.words, self.grams = languages, words, grams
-        self.scores: dict[str, np.ndarray] = {}
+        self.languages = languages
+        self.words = {word: row for row, word in enumerate(words)}
+        self.grams = {gram: row for row, gram in enumerate(grams, len(words))}
+        self.table = np.array([*words.values(), *grams.values()], np.float32).reshape(
+            len(words) + len(grams), len(languages))
+        self.forget()
+
+    def forget(self) -> None:
+        """Start the remembered scores anew: the row of each word, and the rows."""
+        self.known: dict[str, int] = {}
+        self.scores = np.zeros((0, len(self.languages) + 1), np.float32)
 
     def letters_score(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
-            return known
+            return self.table[known]
         marked = f"<{word}>"
         for size in range(LONGEST_GRAM, 0, -1):
-            found = [self.grams[g] for g in (marked[i:i + size] for i in range(len(marked) - size + 1))
+            found = [self.table[self.grams[g]] for g in (marked[i:i + size] for i in range(len(marked) - size + 1))
                      if g in self.grams]
             if found:
                 return sum(found) / len(found)
@@ -52,22 +63,30 @@ class LanguageModel:
     def word_score(self, word: str) -> np.ndarray:
         """Scores of a word by language, and how many words it counts as: text
         between white space may hold no letters, or several runs of them."""
-        score = self.scores.get(word)
-        if score is None:
-            runs = LETTERS.findall(word.lower())
-            score = np.zeros(len(self.languages) + 1, np.float32)
-            for run in runs:
-                score[:-1] += self.letters_score(run)
-            score[-1] = len(runs)
-            if len(self.scores) >= REMEMBERED_WORDS:
-                self.scores.clear()
-            self.scores[word] = score
+        runs = LETTERS.findall(word.lower())
+        score = np.zeros(len(self.languages) + 1, np.float32)
+        for run in runs:
+            score[:-1] += self.letters_score(run)
+        score[-1] = len(runs)
         return score
 
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """The scores of distinct words, one row for each."""
+        if len(self.known) >= REMEMBERED_WORDS:
+            self.forget()
+        new = [word for word in words if word not in self.known]
+        if new:
+            rows = np.empty((len(new), self.scores.shape[1]), np.float32)
+            for row, word in enumerate(new):
+                rows[row] = self.word_score(word)
+            self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
+            self.scores = np.concatenate([self.scores, rows])
+        return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
+
     def predict(self, text: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text, and how likely it is among those known."""
         words, codes, offsets = word_codes(text)
-        table = np.array([self.word_score(w) for w in words], np.float64).reshape(len(words), -1)
+        table = self.word_scores(words).astype(np.float64)
         sums = np.zeros((len(text), len(self.languages) + 1))
         filled = offsets[1:] > offsets[:-1]
         if len(codes):

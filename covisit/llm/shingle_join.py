@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covisit.llm.groups import PART_ROWS, connected_components, in_tiles, whole_tiles
+from covisit.llm.groups import PART_ROWS, connected_components, in_tiles, may_contain, whole_tiles
 from covisit.llm.tables import read_table, release_shuffles, stored
 from covisit.llm.text_arrays import MIX, mixed, shingle_sets, text_chunks
 
@@ -237,8 +237,9 @@ def group_similar_documents(documents: DataFrame, id_col: str = "doc_id", text_c
                       .agg(F.min("mark").alias("standing mark"), F.min_by("id", "mark").alias("standing"),
                            F.first("n_shingles").alias("n")),
                       "shingle-candidates")
+    wanted = may_contain(standing, "standing mark", "mark")
     standing = _by_size(standing, percent)
-    wide = (source.join(standing, (F.col("mark") == F.col("standing mark")) & F.col("id").eqNullSafe(F.col("standing")))
+    wide = (source.where(wanted).join(standing, (F.col("mark") == F.col("standing mark")) & F.col("id").eqNullSafe(F.col("standing")))
             .select("group", "node", "text")
             .mapInArrow(sets, "group long, id long, shingles binary"))
     links = in_tiles(wide, standing.select("group", F.col("node").alias("id"))).mapInArrow(

@@ -12,7 +12,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from covisit.llm.text_arrays import word_codes
 
@@ -35,9 +35,9 @@ class WordTokenizer:
 
     def __init__(self, path: str, limit: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
-        # Words of small ASCII letters need no normalizing and only one split.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = normalizers.Sequence([])
+        # Words of small ASCII letters need no normalizing and only one split. Both
+        # tokenizers share one vocabulary in memory.
+        self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.limit = limit
         self.known: dict[str, bytes] = {"": b""}  # ids as 16-bit numbers

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import one_of_each_group
+from covisit.llm.groups import may_contain
 from covisit.llm.language import fit_language_model, predict_language
 from covisit.llm.mixing import mix_documents, mixing_plan, sized_documents
 from covisit.llm.packing import pack_documents
@@ -78,6 +79,15 @@ def test_different_texts_with_one_id_stay(spark):
     assert sorted(kept, key=str) == sorted([rows[i] for i in (0, 1, 3, 5, 7, 8, 10)], key=str)
 
 
+def test_few_rows_pass_beside_the_wanted_ones(spark):
+    numbers = spark.range(-5000, 15000)
+    keys = numbers.where("id % 7 = 0").withColumnRenamed("id", "key")
+    passed = {r.id for r in numbers.where(may_contain(keys, "key", "id")).collect()}
+    wanted = {n for n in range(-5000, 15000) if n % 7 == 0}
+    assert wanted <= passed and len(passed - wanted) < 20000 / 12
+    assert numbers.where(may_contain(keys.limit(0), "key", "id")).count() == 0
+
+
 @pytest.mark.parametrize("most_runs", [20_000, 2])
 def test_repeated_strings_go(documents, rows, most_runs):
     seen, want = {}, {}
