@@ -54,14 +54,13 @@ def similarity(matrix: DataFrame, threshold: float | None, seed: int = 42,
         norms = sim.item_norms(matrix).where(F.col("norm") > 0).select("item_key", "norm")
         entries = kept.join(norms, "item_key").select(
             "user", "item_key", (F.col("score") / F.col("norm")).alias("value"))
-        return (sim.pair_rows(entries, "value").groupBy("item_a", "item_b")
-                .agg(F.sum("product").alias("score")))
+        return sim.pair_sums(entries, "value").select("item_a", "item_b", F.col("total").alias("score"))
     stats = sim.sampling_stats(matrix, threshold).select("item_key", "p", "q")
     entries = (kept.join(stats, "item_key")
                .where(sim.uniform_draw(seed, "user", "item_key") < F.col("p"))
                .select("user", "item_key", (F.col("score") / F.col("q")).alias("scaled")))
-    return (sim.pair_rows(entries, "scaled").groupBy("item_a", "item_b")
-            .agg(F.sum("product").alias("score")).where(F.col("score") > 0))
+    return (sim.pair_sums(entries, "scaled").where(F.col("total") > 0)
+            .select("item_a", "item_b", F.col("total").alias("score")))
 
 
 def query_ratings(ratings: DataFrame, sql: str, args: dict | None = None) -> DataFrame:

@@ -198,3 +198,13 @@ def test_sampled_job_lists_against_exact_job(spark, sf001):
         assert (b, a) in sampled and sampled[(b, a)] == v
         if stats[a].norm <= gamma and stats[b].norm <= gamma:
             assert math.isclose(v, exact[(a, b)], rel_tol=1e-5)
+
+
+def test_products_are_shuffled_without_keys(spark):
+    """Few items and many users: what is summed by pair is numbers, and texts come back at the end."""
+    rows = [(f"u{n}", item, float(n)) for n in range(1, 4) for item in ("é", "b", "a")[:n]]
+    sums = sim.pair_sums(spark.createDataFrame(rows, "user string, item_key string, score double"), "score")
+    assert {tuple(r) for r in sums.collect()} == {("b", "é", 2, 13.0), ("a", "b", 1, 9.0), ("a", "é", 1, 9.0)}
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line and "total" in line]
+    assert grouped and not any("item_key" in line for line in grouped)
