@@ -28,6 +28,27 @@ def test_scores_are_summed_over_a_users_items(spark):
     assert got == {("u", 1): ("C", 1.4), ("u", 2): ("D", 1.4), ("v", 1): ("A", 0.5), ("v", 2): ("B", 0.4)}
 
 
+def test_items_in_many_blocks_give_the_same_ranks(spark):
+    """Users with up to six of 40 items against all sums by hand, held at once and in blocks of 30 pairs."""
+    items = [f"i{n:02}" for n in range(40)]
+    owned = {f"u{n:02}": {items[(n * 7 + m * m) % 40]: 1.0 + m for m in range(1, 7)} for n in range(25)}
+    near = {(a, b): ((3 * m + n) % 9 + 1) / 8 for m, a in enumerate(items) for n, b in enumerate(items) if a < b and (m + n) % 4}
+    matrix = spark.createDataFrame([(u, i, s) for u, own in owned.items() for i, s in own.items()],
+                                   "user string, item_key string, score double")
+    pairs = spark.createDataFrame([(a, b, s) for (a, b), s in near.items()], "item_a string, item_b string, score double")
+    wanted = set()
+    for user, own in owned.items():
+        scores = Counter()
+        for (a, b), s in near.items():
+            for mine, new in ((a, b), (b, a)):
+                if mine in own and new not in own:
+                    scores[new] += own[mine] * s
+        best = sorted(scores, key=lambda item: (-scores[item], item))[:5]
+        wanted |= {(user, rank, item, scores[item]) for rank, item in enumerate(best, 1)}
+    for block_rows in (30, 250_000):
+        assert {tuple(r) for r in recommend(matrix, pairs, 5, block_rows).collect()} == wanted
+
+
 def test_run_dates_need_a_week_of_input():
     days = {dt.date(2026, 11, n) for n in (*range(1, 10), *range(11, 18))}
     assert [d.day for d in rc.run_dates(days)] == [8, 9, 10, 18]
