@@ -16,8 +16,9 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from covisit.llm.tables import read_table, stored
+from covisit.llm.tables import in_small_batches, read_table, stored
 from covisit.llm.text_arrays import text_chunks, word_codes
+from covisit.llm.tokens import release_tokenizers
 
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
@@ -157,6 +158,7 @@ def predict_language(documents: DataFrame, model: LanguageModel, text_col: str =
     schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tokenizers()
         # Null texts become empty in the second column alone, which shares the text.
         doubled = (batch.append_column("text for language", batch.column(text_col)) for batch in batches)
         for chunk in text_chunks(doubled, "text for language"):
@@ -165,7 +167,7 @@ def predict_language(documents: DataFrame, model: LanguageModel, text_col: str =
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(names, pa.string()), pa.array(scores)],
                                              [*kept.schema.names, "lang_pred", "lang_score"])
 
-    return documents.mapInArrow(predict, schema)
+    return in_small_batches(documents).mapInArrow(predict, schema)
 
 
 def predicted_languages(spark, data_dir: str) -> DataFrame:

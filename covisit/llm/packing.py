@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covisit.llm.tables import read_table, stored
+from covisit.llm.tables import in_small_batches, read_table, stored
 from covisit.llm.text_arrays import text_chunks
 from covisit.llm.tokens import tokenizer_path, word_tokenizer
 
@@ -126,7 +126,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, id_col: str = "doc_id",
 
     wanted = documents.select(F.col(id_col), F.col(text_col))
     schema = ", ".join([*columns, "still_open boolean", "task long"])
-    placed = stored(wanted.mapInArrow(pack, schema), "packed-pieces")
+    placed = stored(in_small_batches(wanted).mapInArrow(pack, schema), "packed-pieces")
     left = placed.where("still_open").groupBy(F.expr(f"task div {TASKS_PER_MERGE}")).applyInPandas(
         merge, ", ".join(columns))
     return placed.where("NOT still_open").drop("still_open", "task").unionByName(left)

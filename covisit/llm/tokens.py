@@ -94,3 +94,9 @@ def word_tokenizer(path: str) -> WordTokenizer:
     if path not in _tokenizers:
         _tokenizers[path] = WordTokenizer(path)
     return _tokenizers[path]
+
+
+def release_tokenizers() -> None:
+    """Free the tokenizers of this process. Worker processes outlive their tasks, so
+    what one step remembers would stay beside the model of the next."""
+    _tokenizers.clear()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import one_of_each_group
+from covisit.llm import tokens
 from covisit.llm.groups import may_contain
 from covisit.llm.language import fit_language_model, predict_language
 from covisit.llm.mixing import mix_documents, mixing_plan, sized_documents
@@ -18,6 +19,7 @@ from covisit.llm.packing import pack_documents
 from covisit.llm.privacy import KINDS, find_personal_data, redact_documents
 from covisit.llm.repeated_text import remove_repeated_text
 from covisit.llm.shingle_join import group_similar_documents
+from covisit.llm.tables import in_small_batches
 from covisit.llm.token_counts import SegmentTree, changed_leaves, count_edited, leaves, token_index
 from covisit.llm.tokens import tokenizer_path, word_tokenizer
 
@@ -210,6 +212,25 @@ def test_word_ids_of_dotted_capitals():
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == whole
 
 
+def test_long_texts_come_in_small_batches(spark):
+    texts = spark.range(0, 6000, 1, 1).select("id", F.repeat(F.lit("text "), 1000).alias("text"))
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([len(b)]), pa.array([b.nbytes])], ["n", "size"]) for b in batches)
+    found = in_small_batches(texts).mapInArrow(sizes, "n long, size long").collect()
+    assert sum(row["n"] for row in found) == 6000
+    assert max(row["size"] for row in found) < 8 << 20
+
+
+def test_tokenizers_do_not_stay_beside_the_language_model(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "some words", "en")], "doc_id long, text string, lang string")
+    model, steps = fit_language_model(texts), []
+    monkeypatch.setattr(type(texts), "mapInArrow", lambda self, step, schema: steps.append(step))
+    predict_language(texts, model)
+    word_tokenizer(tokenizer_path())
+    (found,) = steps[0]([pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["some words"], "lang": ["en"]})])
+    assert found.column("lang_pred").to_pylist() == ["en"]
+    assert not tokens._tokenizers
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (group_similar_documents(empty), remove_repeated_text(empty), mix_documents(empty),
