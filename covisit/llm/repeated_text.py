@@ -4,10 +4,9 @@ A string of ``length`` bytes counts as repeated if it also starts in a document
 with a smaller id. Every such string holds an anchor: its piece with the least
 hash. Strings that follow each other and have the same anchor form a run, and the
 same run in two documents is found by one hash. Where runs have an anchor in
-common but differ, their strings are sorted as suffixes: common beginnings are
-found by binary search over polynomial hashes, and equal neighbours are compared
-byte by byte. The strings of very frequent anchors are spread over all tasks and
-sorted by Spark instead, so no task holds them in memory.
+common but differ, their strings are sorted as suffixes, byte by byte, and equal
+ones become neighbours. The strings of very frequent anchors are spread over all
+tasks and sorted by Spark instead, so no task holds them in memory.
 """
 
 from __future__ import annotations
@@ -95,62 +94,15 @@ def _text_marks(text: pa.Array) -> np.ndarray:
     return np.array([(crc32(data[a:b]) & 0xFFFF) << PLACE_BITS for a, b in zip(offsets[:-1], offsets[1:])], np.int64)
 
 
-def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes at ``starts`` by their first ``length`` bytes within each
-    group (groups are runs of equal numbers), and tell which equal the one before.
-
-    A merge sort in which all merges of a level run side by side: each suffix
-    finds its place in the other half by binary search."""
-    tables = hash_tables(data, length)
-    sizes = sorted(tables, reverse=True)
-
-    def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(a), np.int64)
-        for size in sizes:
-            table = tables[size]
-            x, y = a + found, b + found
-            fits = (found + size <= length) & (np.maximum(x, y) < len(table))
-            x, y = np.where(fits, x, 0), np.where(fits, y, 0)
-            found += size * (fits & (table[x] == table[y]))
-        return found
-
-    def before(a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        same = common(a, b)
-        at = np.minimum(same, length - 1)
-        return np.where(same >= length, ties, data[a + at] < data[b + at])
-
-    order = starts.copy()
-    ids = np.arange(len(starts))
-    index = np.arange(len(starts))
-    begins = np.searchsorted(groups, groups)
-    ends = np.searchsorted(groups, groups, side="right")
-    width = 1
-    while width < (ends - begins).max(initial=0):
-        local = index - begins
-        left = (local // width) % 2 == 0
-        base = begins + local // (2 * width) * (2 * width)
-        low = np.where(left, np.minimum(base + width, ends), base)
-        high = np.where(left, np.minimum(base + 2 * width, ends), base + width)
-        other = low.copy()
-        active = np.flatnonzero(low < high)
-        while len(active):
-            middle = (low[active] + high[active]) // 2
-            # From the left half, equal ones go first.
-            smaller = before(order[middle], order[active], ~left[active])
-            low[active] = np.where(smaller, middle + 1, low[active])
-            high[active] = np.where(smaller, high[active], middle)
-            active = active[low[active] < high[active]]
-        target = np.where(left, index, index - width) + low - other
-        order[target], ids[target] = order.copy(), ids.copy()
-        width *= 2
+def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the suffixes at ``starts`` by their first ``length`` bytes, and tell
+    which equal the one before."""
+    strings = np.lib.stride_tricks.sliding_window_view(data, length)[starts].view(f"S{length}")[:, 0]
+    order = strings.argsort(kind="stable")
+    strings = strings[order]
     equal = np.zeros(len(order), bool)
-    equal[1:] = (groups[1:] == groups[:-1]) & (common(order[1:], order[:-1]) >= length)
-    claimed = np.flatnonzero(equal)
-    for at in range(0, len(claimed), 50_000):  # hashes may collide
-        some = claimed[at:at + 50_000]
-        places = np.arange(length)
-        equal[some] = (data[order[some][:, None] + places] == data[order[some - 1][:, None] + places]).all(axis=1)
-    return ids, equal
+    equal[1:] = strings[1:] == strings[:-1]
+    return order, equal
 
 
 def _compare_runs(batches: Iterable[pa.RecordBatch], most_runs: int) -> Iterator[pa.RecordBatch]:
@@ -203,7 +155,7 @@ def _compare_runs(batches: Iterable[pa.RecordBatch], most_runs: int) -> Iterator
 def _sort_strings(length: int):
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Strings of runs with a common anchor that an earlier document has."""
-        for tiles, bounds in whole_tiles(batches, 20_000):
+        for tiles, _ in whole_tiles(batches, 20_000):
             text = tiles.column("piece").combine_chunks()
             data, offsets = text_bytes(text)
             doc, first = tiles.column("doc").to_numpy(), tiles.column("first").to_numpy()
@@ -219,8 +171,8 @@ def _sort_strings(length: int):
             row, within = row[paired], within[paired]
             if not len(row):
                 continue
-            group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[row]
-            ids, equal = suffix_order(data, offsets[row] + within, group, length)
+            # Equal strings have the same anchor, so all groups are sorted together.
+            ids, equal = suffix_order(data, offsets[row] + within, length)
             doc, first = doc[row][ids], first[row][ids] + within[ids]
             begins = np.flatnonzero(~equal)
             earliest = np.repeat(np.minimum.reduceat(doc, begins), np.diff(np.append(begins, len(doc))))

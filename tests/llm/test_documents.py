@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from covisit.llm.language import fit_language_model, predict_language
 from covisit.llm.mixing import mix_documents, mixing_plan, sized_documents
 from covisit.llm.packing import pack_documents
 from covisit.llm.privacy import KINDS, find_personal_data, redact_documents
-from covisit.llm.repeated_text import remove_repeated_text
+from covisit.llm.repeated_text import remove_repeated_text, suffix_order
 from covisit.llm.shingle_join import group_similar_documents
 from covisit.llm.tables import in_small_batches
 from covisit.llm.token_counts import SegmentTree, changed_leaves, count_edited, leaves, token_index
@@ -106,6 +107,15 @@ def test_repeated_strings_go(documents, rows, most_runs):
     assert got == want
 
 
+def test_suffixes_are_sorted_by_their_first_bytes():
+    data = b"ab\0\0ab\0\xffab\0\0b\0\0\0"
+    starts = np.arange(len(data) - 2)
+    order, equal = suffix_order(np.frombuffer(data, np.uint8), starts, 3)
+    strings = [data[i:i + 3] for i in order.tolist()]
+    assert order.tolist() == sorted(starts.tolist(), key=lambda i: data[i:i + 3])
+    assert equal.tolist() == [False, *(a == b for a, b in zip(strings[:-1], strings[1:]))]
+
+
 def test_packing_holds_each_id_once(documents, rows):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     pieces, sequences = defaultdict(dict), defaultdict(list)
