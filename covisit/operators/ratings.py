@@ -23,9 +23,12 @@ def usable(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_matrix(ratings: DataFrame) -> DataFrame:
-    """(user, item_key, score) with repeated (user, item) rows summed."""
+    """(user, item_key, score) with repeated (user, item) rows summed.
+
+    No sum is null. The filter keeps the sums in steps that only count items, so Spark
+    can shuffle the ratings once for all steps."""
     return (usable(ratings).groupBy(F.col("fv").alias("user"), F.col("sku").alias("item_key"))
-            .agg(F.sum(F.col("score").cast("double")).alias("score")))
+            .agg(F.sum(F.col("score").cast("double")).alias("score")).where(F.col("score").isNotNull()))
 
 
 def active_raters(ratings: DataFrame, min_items: int = MIN_ITEMS,

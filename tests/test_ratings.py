@@ -4,6 +4,7 @@ import math
 import random
 
 from covisit.operators import ratings as rt
+from covisit.operators import scoring as sc
 from covisit.operators.ordering import dense_index
 from covisit.plans import ratings as plans
 
@@ -64,3 +65,9 @@ def test_lookup_of_one_item(spark):
     assert sorted((r.fv, r.score) for r in rt.ratings_for_item(df).collect()) == \
         sorted([("u", 1.0), ("v", None), ("u", 1.0)])
     assert [r.fv for r in rt.ratings_for_item(df, "b").collect()] == ["w"]
+
+
+def test_ratings_are_shuffled_once_for_counts_and_scores(spark):
+    kept = sc.keep_active_users(rt.ratings_matrix(ratings_df(spark, [("u", "a", 1.0), ("u", "b", 2.0), ("v", "a", 3.0)])))
+    assert sorted(map(tuple, kept.collect())) == [("u", "a", 1.0), ("u", "b", 2.0)]
+    assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()

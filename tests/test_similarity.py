@@ -208,3 +208,13 @@ def test_products_are_shuffled_without_keys(spark):
     plan = sums._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate" in line and "total" in line]
     assert grouped and not any("item_key" in line for line in grouped)
+
+
+def test_long_lists_keep_keys_with_their_scores(spark):
+    pairs = spark.range(60_000).repartition(7).select(
+        (F.col("id") % 300).cast("string").alias("item_key"), F.col("id").cast("string").alias("neighbor_key"),
+        (F.col("id") * 7919 % 1000).cast("double").alias("score"))
+    for row in sim.neighbor_lists(pairs).collect():
+        keys = [str(i) for i in range(int(row.item_key), 60_000, 300)]
+        want = sorted((-(int(k) * 7919 % 1000), k) for k in keys)
+        assert [(-n.score, n.key) for n in row.similarity_items] == want
